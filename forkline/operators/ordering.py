@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 # Width, in units of the order key, of the range buckets used by dense_number.
 # A bucket is numbered by one task; only the table of bucket sizes (rows / width
@@ -77,38 +77,60 @@ def ordered_fold(
     order: Sequence[str],
     make_state: Callable[[], object],
     step: Callable[[object, dict], dict | None],
-    schema: StructType | str,
-    batch_rows: int = 10_000,
+    schema: StructType,
+    finish: Callable[[object, tuple], dict | None] | None = None,
 ) -> DataFrame:
     """Run a per-key state machine over rows in ``order``, one row at a time.
 
     The input is hash-partitioned on ``keys`` and sorted within partitions, then
     streamed through ``mapInPandas``: a task holds one Arrow batch and the state
     of the current key only, so even a key holding a large share of the rows is
-    streamed rather than collected. ``step(state, row)`` returns the output row
-    (a dict matching ``schema``) or None. The result is deterministic, so a
-    recomputed task after an executor loss yields the same rows.
+    streamed rather than collected. ``step(state, row)`` returns an output row
+    (a dict matching ``schema``) or None; ``finish(state, key)``, when given,
+    may add one row after the last row of each key (for example the key's final
+    state). The result is deterministic, so a task recomputed after an executor
+    loss yields the same rows.
     """
-    out_schema = schema
     key_list = list(keys)
+    names = schema.fieldNames()
+
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        return pd.DataFrame({n: pd.Series([r.get(n) for r in rows], dtype=object) for n in names})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         state = None
         for pdf in batches:
             out = []
-            records = pdf.to_dict("records")
-            for rec in records:
+            for rec in pdf.to_dict("records"):
                 k = tuple(rec[c] for c in key_list)
                 if k != current:
+                    if finish is not None and current is not None:
+                        tail = finish(state, current)
+                        if tail is not None:
+                            out.append(tail)
                     current = k
                     state = make_state()
                 res = step(state, rec)
                 if res is not None:
                     out.append(res)
             if out:
-                yield pd.DataFrame.from_records(out)
-        return
-
-    parted = df.repartition(*key_list).sortWithinPartitions(*key_list, *order)
-    return parted.mapInPandas(run, out_schema)
+                yield frame(out)
+        if finish is not None and current is not None:
+            tail = finish(state, current)
+            if tail is not None:
+                yield frame([tail])
+
+    # 64-bit integers travel as text: pandas would turn a nullable long column
+    # into float64 and lose the low bits of 63-bit ids.
+    as_text = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, LongType) else F.col(f.name)
+               for f in df.schema.fields]
+    parted = df.repartition(*key_list).sortWithinPartitions(*key_list, *order).select(*as_text)
+    return parted.mapInPandas(run, schema)
+
+
+def opt_int(v) -> int | None:
+    """An optional integer from a pandas cell (None, NaN, float, int or decimal text)."""
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    return int(v)

@@ -1,0 +1,38 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each statement reads the tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+RESTAURANT_RATING_STATS = """
+SELECT restaurant_id,
+       CAST(((200 * SUM(rating) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DECIMAL(3,2)) AS average_rating,
+       CAST(COUNT(*) AS INTEGER) AS review_count
+FROM reviews GROUP BY restaurant_id
+"""
+
+REVIEWS_OF_UNKNOWN_RESTAURANTS = """
+SELECT v.review_id, v.restaurant_id, r.id IS NOT NULL AS known
+FROM reviews v LEFT JOIN (SELECT DISTINCT id FROM restaurants) r ON r.id = v.restaurant_id
+"""
+
+REVIEW_PAGE_TOTALS = """
+SELECT r.id AS restaurant_id, COALESCE(s.n, 0) AS total, CAST(CEIL(COALESCE(s.n, 0) / 10.0) AS BIGINT) AS pages
+FROM restaurants r LEFT JOIN (SELECT restaurant_id, COUNT(*) AS n FROM reviews GROUP BY 1) s ON s.restaurant_id = r.id
+"""
+
+SEARCH_BY_CATEGORY = """
+SELECT r.id, r.name, COALESCE(c.categories, []) AS categories
+FROM restaurants r
+LEFT JOIN (SELECT restaurant_id, list(category ORDER BY id) AS categories FROM restaurant_categories GROUP BY 1) c
+  ON c.restaurant_id = r.id
+WHERE list_contains(COALESCE(c.categories, []), 'Portuguese')
+"""
+
+ORACLE_SQL = {
+    "restaurant_rating_stats": RESTAURANT_RATING_STATS,
+    "reviews_of_unknown_restaurants": REVIEWS_OF_UNKNOWN_RESTAURANTS,
+    "review_page_totals": REVIEW_PAGE_TOTALS,
+    "search_by_category": SEARCH_BY_CATEGORY,
+}
