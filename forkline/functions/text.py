@@ -19,9 +19,20 @@ WS_CLASS = (
 )
 
 
+# The same characters as literal text, for trimming from both ends.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove outer Unicode whitespace (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(c, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Remove outer Unicode whitespace (Spark's one-argument ``trim`` only removes spaces).
+
+    ``btrim`` with the whitespace set works inward from both ends, so long texts
+    are not scanned end to end.
+    """
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def clean_text(c: Column, max_len: int | None = None) -> Column:
@@ -68,14 +79,19 @@ def parse_finite_double(c: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
+TAG_SEPARATOR = rf"{WS_CLASS}*[;,|/]{WS_CLASS}*|{WS_CLASS}+-{WS_CLASS}+"
+
+
 def tag_pieces(c: Column) -> Column:
     """Split a tag list at ; , | / (with surrounding whitespace) or at ' - '.
 
     A hyphen splits only with whitespace on both sides, so 'Tex-Mex' stays whole.
     Pieces are stripped, cut to 64 characters and empties dropped.
     """
-    text = clean_text(c)
-    pieces = F.split(text, rf"{WS_CLASS}*[;,|/]{WS_CLASS}*|{WS_CLASS}+-{WS_CLASS}+")
+    # Separators become one control character first: regexp_replace keeps its
+    # compiled pattern, while split on a one-character literal needs no regex.
+    text = F.regexp_replace(clean_text(c), TAG_SEPARATOR, "\u0001")
+    pieces = F.split(text, "\u0001")
     pieces = F.transform(pieces, lambda x: F.substring(strip_ws(x), 1, 64))
     return F.filter(pieces, lambda x: x != "")
 
@@ -86,9 +102,20 @@ def split_tags(c: Column) -> Column:
 
 
 def dedupe_ignore_case(arr: Column) -> Column:
-    """Keep the first element of each case-insensitive group, in order."""
-    lowered = F.transform(arr, lambda x: F.lower(x))
-    return F.filter(arr, lambda x, i: F.array_position(lowered, F.lower(x)) == i + 1)
+    """Keep the first element of each case-insensitive group, in order.
+
+    One pass of ``aggregate`` carrying the kept elements and their lowercase
+    forms, so the input array expression is evaluated once.
+    """
+    empty = F.array().cast("array<string>")
+    init = F.struct(empty.alias("kept"), empty.alias("seen"))
+
+    def step(acc: Column, x: Column) -> Column:
+        low = F.lower(x)
+        return F.when(F.array_contains(acc["seen"], low), acc).otherwise(F.struct(
+            F.concat(acc["kept"], F.array(x)).alias("kept"), F.concat(acc["seen"], F.array(low)).alias("seen")))
+
+    return F.aggregate(arr, init, step, lambda acc: acc["kept"])
 
 
 def html_escape(c: Column) -> Column:

@@ -197,12 +197,14 @@ def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: D
         )
     )
     survivors = first_per_key(places.unionByName(listings), ["name_key"], ["src", "ord"])
-    survivors = dense_number(survivors, ["src", "ord"], F.struct(F.col("src"), seq_bucket("ord")), name="position")
-    keyed = survivors.withColumn("_key", source_key(F.col("source_id")))
+    # Survivors are numbered twice (position, then the counter of keyless rows);
+    # a reliable checkpoint keeps both numberings from re-running the merge.
+    survivors = survivors.withColumn("_key", source_key(F.col("source_id"))).checkpoint(eager=False)
+    keyed = dense_number(survivors, ["src", "ord"], F.struct(F.col("src"), seq_bucket("ord")), name="position")
     keyless = dense_number(
-        keyed.where(F.col("_key").isNull()).select("position"), ["position"], seq_bucket("position"), name="_counter"
-    )
-    out = keyed.join(keyless, "position", "left").withColumn("id", F.coalesce("_key", "_counter"))
+        survivors.where(F.col("_key").isNull()).select("src", "ord"), ["src", "ord"],
+        F.struct(F.col("src"), seq_bucket("ord")), name="_counter")
+    out = keyed.join(keyless, ["src", "ord"], "left").withColumn("id", F.coalesce("_key", "_counter"))
     return out.select(
         "position", "id", "name", "latitude", "longitude", "address", "opening_time", "closing_time",
         F.lit("").alias("media_url"),

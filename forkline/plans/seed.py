@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators import catalog as cat
-from forkline.session import new_work_dir
+from forkline.session import new_work_dir, shared_dir
 from forkline.sources.csv import export_csv
 from forkline.sources.tables import RAW_TABLES, read_table
 
@@ -71,6 +71,17 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _catalog_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog computed once and checkpointed to shared storage, for jobs that read it several times."""
+    shared_dir(spark)
+    return _catalog(spark, data_dir).checkpoint(eager=True)
+
+
+def _users_once(spark: SparkSession, data_dir: str, domain: str) -> DataFrame:
+    shared_dir(spark)
+    return cat.app_users(read_table(spark, data_dir, "raw_users"), domain).checkpoint(eager=True)
+
+
 def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catalog(spark, data_dir).select(*cat.CATALOG_COLUMNS)
 
@@ -91,8 +102,8 @@ def resolved_source_reviews(
     spark: SparkSession, data_dir: str, orphans: str = "fallback", as_of: _dt.datetime = DEFAULT_AS_OF,
     domain: str = DEFAULT_DOMAIN,
 ) -> DataFrame:
-    users = cat.app_users(read_table(spark, data_dir, "raw_users"), domain)
-    return cat.resolve_reviews(read_table(spark, data_dir, "raw_reviews"), users, _catalog(spark, data_dir), as_of, orphans)
+    users = _users_once(spark, data_dir, domain)
+    return cat.resolve_reviews(read_table(spark, data_dir, "raw_reviews"), users, _catalog_once(spark, data_dir), as_of, orphans)
 
 
 def seed_reviews(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -105,7 +116,7 @@ def demo_bookings(spark: SparkSession, data_dir: str, n: int | None = None, doma
     raw_users = read_table(spark, data_dir, "raw_users")
     if n is None:
         n = raw_users.count()
-    return cat.demo_bookings(spark, cat.app_users(raw_users, domain), _catalog(spark, data_dir), n)
+    return cat.demo_bookings(spark, _users_once(spark, data_dir, domain), _catalog_once(spark, data_dir), n)
 
 
 def welcome_mail_outbox(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
