@@ -12,6 +12,21 @@ from forkline.session import new_work_dir
 from forkline.sources.tables import read_table
 
 
+# Rating statistics in plain SQL: exact mean in hundredths, rounded half up.
+RATING_STATS_SQL = """
+SELECT restaurant_id,
+       CAST(((200 * SUM(rating) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DECIMAL(3,2)) AS average_rating,
+       CAST(COUNT(*) AS INTEGER) AS review_count
+FROM reviews GROUP BY restaurant_id
+"""
+
+# Review page totals for the default page size of 10.
+REVIEW_PAGE_TOTALS_SQL = """
+SELECT r.id AS restaurant_id, COALESCE(s.n, 0) AS total, CAST(CEIL(COALESCE(s.n, 0) / 10.0) AS BIGINT) AS pages
+FROM restaurants r LEFT JOIN (SELECT restaurant_id, COUNT(*) AS n FROM reviews GROUP BY 1) s ON s.restaurant_id = r.id
+"""
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 

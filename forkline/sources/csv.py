@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -78,6 +79,9 @@ def scan_csv_tolerant(spark: SparkSession, path: str, columns: Sequence[str]) ->
         .schema(schema)
         .csv(path)
     )
+    # Spark refuses plans that read only the corrupt-record column (as a row
+    # count would), so the parsed rows are persisted (memory, spilling to disk).
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df = df.where(F.col("_corrupt").isNull()).drop("_corrupt")
     wanted = [c for c in columns if c in header]
     return df.select(*wanted) if wanted else df
