@@ -254,6 +254,8 @@ def decide_review_log(reviews: DataFrame, requests: DataFrame, restaurants: Data
 def apply_review_log(reviews: DataFrame, requests: DataFrame, restaurants: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply the review request log in seq order; returns (outcomes, new review table)."""
     decided, fixed = decide_review_log(reviews, requests, restaurants)
+    # The decided log feeds four outputs; checkpointing it runs the fold once.
+    decided = decided.checkpoint(eager=True)
     outcomes = decided.select("request_id", "kind", "status", "review_id").unionByName(fixed)
     inserted = decided.where(F.col("effect") == "create").select(
         "review_id", "restaurant_id", "user_id", F.col("new_comment").alias("comment"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators import reviews as rv
-from forkline.session import new_work_dir
+from forkline.session import new_work_dir, shared_dir
 from forkline.sources.tables import read_table
 
 
@@ -75,6 +75,7 @@ def review_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def apply_review_log(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decide the log, write the new review table and refreshed statistics; return (outcomes, reviews, stats)."""
+    shared_dir(spark)
     reviews = _t(spark, data_dir, "reviews")
     outcomes, table = rv.apply_review_log(reviews, _t(spark, data_dir, "review_requests"), _t(spark, data_dir, "restaurants"))
     out_path = os.path.join(out_dir, "outcomes")
