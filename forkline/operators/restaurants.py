@@ -18,9 +18,14 @@ RESTAURANT_COLUMNS = [
 
 
 def details(ids: DataFrame, restaurants: DataFrame, categories: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Full details per requested id, or status invalid (id <= 0) / not_found."""
-    cats = ordered_categories(categories)
-    stats = rating_stats(reviews)
+    """Full details per requested id, or status invalid (id <= 0) / not_found.
+
+    Categories and reviews are reduced to the requested ids before they are
+    grouped, so the work follows the request, not the size of the tables.
+    """
+    wanted = ids.select(F.col("id").alias("restaurant_id")).distinct()
+    cats = ordered_categories(categories.join(wanted, "restaurant_id", "left_semi"))
+    stats = rating_stats(reviews.join(wanted, "restaurant_id", "left_semi"))
     r = restaurants.join(cats, restaurants["id"] == cats["restaurant_id"], "left").drop("restaurant_id")
     r = r.join(stats, r["id"] == stats["restaurant_id"], "left").drop("restaurant_id").withColumn("_found", F.lit(True))
     j = ids.join(r, "id", "left")
