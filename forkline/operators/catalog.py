@@ -352,10 +352,17 @@ def welcome_outbox(users: DataFrame) -> DataFrame:
     )
 
 
-def distinct_reviewers(raw_reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per source place (map-side sketches)."""
+def distinct_reviewers(raw_reviews: DataFrame) -> DataFrame:
+    """Distinct reviewers per source place, counted exactly in two aggregations.
+
+    (place, user) pairs are deduplicated first, keyed on both ids, so a place
+    holding a large share of the reviews is spread over many reducers; the count
+    per place then combines map-side. Spark's HyperLogLog++ keeps no sparse
+    registers, so small places would suffer register collisions, and its
+    per-group register array outweighs the distinct pairs here.
+    """
     r = raw_reviews.select(
         clean_id(F.col("gPlusPlaceId")).alias("source_id"), clean_id(F.col("gPlusUserId")).alias("user")
     ).where((F.col("source_id") != "") & (F.col("user") != ""))
-    return r.groupBy("source_id").agg(F.approx_count_distinct("user", rsd).cast("double").alias("reviewers"))
-
+    pairs = r.select("source_id", "user").distinct()
+    return pairs.groupBy("source_id").agg(F.count(F.lit(1)).cast("double").alias("reviewers"))

@@ -22,8 +22,11 @@ _EXACT_WRITE = {
     "emptyValue": '""',
     "nullValue": "",
 }
+# Reading: an empty field is the empty string (the seed tables hold no nulls).
 _EXACT_READ = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
