@@ -162,3 +162,44 @@ def test_booking_payment_key(spark):
     assert row["idempotency_key"] == hashlib.sha256(b"1:20.000000:42:B").hexdigest()
     assert row["description"] == "BOOKING 42 FOR USER 1 IN RESTAURANT 7 FROM 2026-04-01T12:00 TO 2026-04-01T13:00"
     assert str(row["amount"]) == "20.00"
+
+
+def sequential_admission(data_dir):
+    """booking_admission by a plain loop: scheduled book requests only, cancellations ignored."""
+    req = pq.read_table(os.path.join(data_dir, "booking_requests.parquet")).to_pandas(integer_object_nulls=True)
+    rest = pd.read_parquet(os.path.join(data_dir, "restaurants.parquet")).set_index("id")
+    slots, out = {}, {}
+    for r in req[req.kind == "book"].sort_values("seq").itertuples():
+        p = r.people_count
+        if p is None or pd.isna(p) or p < 1 or p > 15 or r.restaurant_id not in rest.index:
+            continue
+        ts = r.time_start
+        start = ts.replace(minute=ts.minute - ts.minute % 30, second=0, microsecond=0)
+        row = rest.loc[r.restaurant_id]
+        day = pd.Timestamp(start.date())
+        o = day + pd.Timedelta(seconds=_hms(row.opening_time))
+        c = day + pd.Timedelta(seconds=_hms(row.closing_time))
+        if c <= o:
+            c += pd.Timedelta(hours=24)
+        if start < o or start > c:
+            continue
+        s = slots.setdefault((r.restaurant_id, start), {"seats": 0, "users": set()})
+        uid = _fnv(r.subject)
+        if uid in s["users"]:
+            out[r.request_id] = ("already_exists", s["seats"])
+        elif s["seats"] + int(p) > 50:
+            out[r.request_id] = ("invalid", s["seats"])
+        else:
+            s["seats"] += int(p)
+            s["users"].add(uid)
+            out[r.request_id] = ("ok", s["seats"])
+    return out
+
+
+def test_admission_rounds_match_sequential_model(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    expected = sequential_admission(data_dir)
+    sched = res.scheduled_books(spark, data_dir)
+    for prefix in (8, 512):
+        got = {r["request_id"]: (r["status"], r["seats_after"]) for r in bk.admit(sched, prefix_rows=prefix).collect()}
+        assert got == expected
