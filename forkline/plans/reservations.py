@@ -13,6 +13,22 @@ from forkline.session import new_work_dir
 from forkline.sources.tables import read_table
 
 
+# Opening interval of each book request's restaurant on the request's date.
+WORKING_HOURS_SQL = """
+WITH b AS (
+  SELECT q.request_id, q.restaurant_id, r.id AS rid, r.max_slots,
+         CAST(q.time_start AS DATE) + CAST(r.opening_time AS TIME) AS open_at,
+         CAST(q.time_start AS DATE) + CAST(r.closing_time AS TIME) AS close_raw
+  FROM booking_requests q LEFT JOIN restaurants r ON r.id = q.restaurant_id
+  WHERE q.kind = 'book')
+SELECT request_id, restaurant_id, CASE WHEN rid IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+       CAST(open_at AS TIMESTAMP) AS open_at,
+       CAST(CASE WHEN close_raw <= open_at THEN close_raw + INTERVAL 1 DAY ELSE close_raw END AS TIMESTAMP) AS close_at,
+       max_slots
+FROM b
+"""
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "booking_requests")
 

@@ -21,6 +21,41 @@ from forkline.sources.tables import RAW_TABLES, read_table
 DEFAULT_DOMAIN = "users.example"
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1)
 
+# Outer whitespace as Python's str.strip() sees it, as an RE2 character class.
+_SQL_WS = r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+# Place keys: cleaned source id, then the first 8 SHA-256 bytes with the top bit cleared (0 becomes 1).
+PLACE_SOURCE_KEYS_SQL = rf"""
+WITH c AS (
+  SELECT seq, regexp_replace(regexp_replace(coalesce("gPlusPlaceId", ''), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'),
+                             '^([0-9]+)\.0$', '\1') AS source_id
+  FROM raw_places),
+k AS (SELECT seq, source_id,
+             CAST(('0x' || substr(sha256(source_id), 1, 16))::UBIGINT & 9223372036854775807::UBIGINT AS BIGINT) AS h
+      FROM c)
+SELECT seq, source_id, CASE WHEN source_id = '' THEN NULL WHEN h = 0 THEN 1 ELSE h END AS key FROM k
+"""
+
+# Users: slug username with the record number, lowercase e-mail, hashed id or the record number.
+SEED_APP_USERS_SQL = rf"""
+WITH n AS (
+  SELECT seq, row_number() OVER (ORDER BY seq) AS n,
+         regexp_replace(coalesce("userName", ''), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS name,
+         regexp_replace(regexp_replace(coalesce("gPlusUserId", ''), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'),
+                        '^([0-9]+)\.0$', '\1') AS source_id
+  FROM raw_users),
+s AS (
+  SELECT *, substr(regexp_replace(regexp_replace(name, '[^A-Za-z0-9_]+', '_', 'g'), '^_+|_+$', '', 'g'), 1, 50) AS slug
+  FROM n),
+u AS (
+  SELECT *, substr(CASE WHEN slug = '' THEN 'user_' || n ELSE slug END, 1, 50 - length('_' || n)) || '_' || n AS username,
+         CAST(('0x' || substr(sha256(source_id), 1, 16))::UBIGINT & 9223372036854775807::UBIGINT AS BIGINT) AS h
+  FROM s)
+SELECT seq, CASE WHEN source_id = '' THEN n WHEN h = 0 THEN 1 ELSE h END AS user_id, username,
+       substr(lower(username) || '@users.example', 1, 100) AS email, source_id
+FROM u
+"""
+
 
 def seed_app_users(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     users = cat.app_users(read_table(spark, data_dir, "raw_users"), domain)
