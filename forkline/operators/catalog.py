@@ -153,9 +153,11 @@ CATALOG_COLUMNS = [
 ]
 
 
-def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: DataFrame) -> DataFrame:
+def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: DataFrame,
+                  cap: int | None = None) -> DataFrame:
     """Union of prioritised places and listings; first candidate per name key survives.
 
+    ``cap`` keeps only the first survivors by position (None keeps all).
     Columns: CATALOG_COLUMNS plus source_id (the place id, '' for listings).
     """
     clean = clean_places(raw_places)
@@ -204,6 +206,8 @@ def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: D
     keyless = dense_number(
         survivors.where(F.col("_key").isNull()).select("src", "ord"), ["src", "ord"],
         F.struct(F.col("src"), seq_bucket("ord")), name="_counter")
+    if cap is not None:
+        keyed = keyed.where(F.col("position") <= cap)
     out = keyed.join(keyless, ["src", "ord"], "left").withColumn("id", F.coalesce("_key", "_counter"))
     return out.select(
         "position", "id", "name", "latitude", "longitude", "address", "opening_time", "closing_time",
