@@ -142,7 +142,8 @@ def resolved_source_reviews(
 
 
 def seed_reviews(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    resolved = resolved_source_reviews(spark, data_dir, "fallback", as_of)
+    # The resolved reviews are deduplicated and then numbered, which reads them twice.
+    resolved = resolved_source_reviews(spark, data_dir, "fallback", as_of).checkpoint(eager=True)
     return cat.seed_review_table(resolved).drop("seq")
 
 
