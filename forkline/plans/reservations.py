@@ -97,11 +97,20 @@ def free_seats_by_slot(spark: SparkSession, data_dir: str, day: str = "2026-05-0
     return bk.free_seats(_restaurants(spark, data_dir), bk.occupancy(_live_after_cancellations(spark, data_dir)), day)
 
 
-def booking_payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+PAYMENT_REQUEST_COLUMNS = ["request_id", "user_id", "user_email", "amount", "payment_type", "description",
+                           "idempotency_key"]
+
+
+def booking_payments_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment requests of admitted bookings, with the originating request's time and seq."""
     adm = admitted(spark, data_dir).where(F.col("status") == "ok")
     return bk.booking_payments(adm)
 
 
+def booking_payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return booking_payments_with_times(spark, data_dir).select(*PAYMENT_REQUEST_COLUMNS)
+
+
 def reservation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.apply_booking_log(_requests(spark, data_dir), _restaurants(spark, data_dir))
 
