@@ -203,3 +203,55 @@ def test_admission_rounds_match_sequential_model(spark, data_root):
     for prefix in (8, 512):
         got = {r["request_id"]: (r["status"], r["seats_after"]) for r in bk.admit(sched, prefix_rows=prefix).collect()}
         assert got == expected
+
+
+def _admitted_with_slots(data_dir):
+    """Admitted bookings of the sequential admission model: request_id -> (user, slot, party, end, seq)."""
+    req = pq.read_table(os.path.join(data_dir, "booking_requests.parquet")).to_pandas(integer_object_nulls=True)
+    rest = pd.read_parquet(os.path.join(data_dir, "restaurants.parquet")).set_index("id")
+    status = sequential_admission(data_dir)
+    out = {}
+    for r in req[req.kind == "book"].itertuples():
+        if status.get(r.request_id, ("",))[0] != "ok":
+            continue
+        ts = r.time_start
+        start = ts.replace(minute=ts.minute - ts.minute % 30, second=0, microsecond=0)
+        row = rest.loc[r.restaurant_id]
+        day = pd.Timestamp(start.date())
+        o = day + pd.Timedelta(seconds=_hms(row.opening_time))
+        c = day + pd.Timedelta(seconds=_hms(row.closing_time))
+        if c <= o:
+            c += pd.Timedelta(hours=24)
+        out[r.request_id] = (_fnv(r.subject), (r.restaurant_id, start), int(r.people_count),
+                             min(start + pd.Timedelta(hours=1), c), r.seq)
+    return out, req
+
+
+def test_cancellations_and_occupancy_match_model(spark, sf001):
+    admitted, req = _admitted_with_slots(sf001)
+    cancelled, expected = set(), {}
+    for r in req[req.kind == "cancel"].sort_values("seq").itertuples():
+        b = admitted.get(r.booking_id)
+        if b is not None and r.booking_id not in cancelled and b[0] == _fnv(r.subject):
+            cancelled.add(r.booking_id)
+            expected[r.request_id] = "ok"
+        else:
+            expected[r.request_id] = "not_found"
+    got = {r["request_id"]: r["status"] for r in res.booking_cancellations(spark, sf001).collect()}
+    assert got == expected
+    slots = {}
+    for bid, (user, slot, party, end, seq) in admitted.items():
+        if bid in cancelled:
+            continue
+        s = slots.setdefault(slot, [0, (seq, end)])
+        s[0] += party
+        s[1] = min(s[1], (seq, end))
+    want = {(k[0], k[1].to_pydatetime()): (v[0], 50 - v[0], v[1][1].to_pydatetime()) for k, v in slots.items()}
+    occ = {(r["restaurant_id"], r["time_start"]): (r["seats_taken"], r["seats_left"], r["time_end"])
+           for r in res.slot_occupancy(spark, sf001).collect()}
+    assert occ == want
+    free = {(r["restaurant_id"], r["slot_start"]): r["free"] for r in res.free_seats_by_slot(spark, sf001, "2026-05-01").collect()}
+    for (rid, start), (taken, left, _) in want.items():
+        if (rid, start) in free:
+            assert free[(rid, start)] == left
+    assert all(0 <= v <= 50 for v in free.values())
