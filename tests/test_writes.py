@@ -161,3 +161,44 @@ def test_review_validation_order(spark):
                                      "user_id long, rating int, comment string")
     got = {r["request_id"]: r["reason"] for r in rv.validate_review_requests(df).collect()}
     assert got == {1: "rating", 2: "comment_empty", 3: "comment_long", 4: "ids", 5: "ids", 6: None, 7: "ids"}
+
+
+def test_sponsor_snapshots_and_payments(spark, sf001):
+    decided, _ = sequential_sponsorships(sf001)
+    ok = [rid for rid, (st, _r) in decided.items() if st == "ok"]
+    reqs = _read(sf001, "owner_requests").set_index("request_id")
+    cats = _read(sf001, "restaurant_categories").sort_values("id")
+    order = sorted(ok, key=lambda rid: reqs.loc[rid].seq)
+    want = []
+    for rid in order:
+        for c in cats[cats.restaurant_id == reqs.loc[rid].restaurant_id].itertuples():
+            want.append((rid, c.category))
+    got = [(r["request_id"], r["category"]) for r in sp_jobs.sponsor_category_snapshots(spark, sf001).orderBy("id").collect()]
+    assert got == want
+    import hashlib
+
+    for r in sp_jobs.sponsorship_payment_requests(spark, sf001).collect():
+        q = reqs.loc[r["request_id"]]
+        r32 = ((q.restaurant_id + (1 << 31)) % (1 << 32)) - (1 << 31)
+        key = f"{q.user_id}:{20 * q.tier:.6f}:{r32}:S"
+        assert r["idempotency_key"] == hashlib.sha256(key.encode()).hexdigest()
+        assert r["description"].startswith(f"SPONSOR {q.restaurant_id} FOR RESTAURANT {q.restaurant_id} WITH TIER {q.tier} UNTIL ")
+
+
+def test_receipt_statements_list_receipts_in_order(spark, sf001):
+    from forkline.plans import payments as pay_jobs
+
+    receipts = pay_jobs.inserted_receipts(spark, sf001).collect()
+    by_user = {}
+    for r in sorted(receipts, key=lambda r: r["id"]):
+        by_user.setdefault(r["user_id"], []).append(r)
+    for s in pay_jobs.receipt_statements(spark, sf001).collect():
+        rs = by_user[s["user_id"]]
+        assert s["lines"] == len(rs) and s["recipient"] == rs[0]["user_email"]
+        pos = 0
+        for r in rs:
+            stamp = r["created_at"].strftime("%Y-%m-%d %H:%M")
+            for text in (str(r["amount"]), r["current_payment_status"], stamp):
+                nxt = s["body"].find(text, pos)
+                assert nxt >= 0
+            pos = s["body"].find(stamp, pos) + 1
