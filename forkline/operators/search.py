@@ -226,34 +226,64 @@ def rank_all(df: DataFrame, order: list[Column], bucket: Column, name: str = "ra
 
 # ---------------------------------------------------------------- similar restaurants
 
+# Sets up to this size are indexed by all their non-empty subsets (at most 1023).
+MAX_SUBSET_INDEX = 10
+
+
+def _subsets(arr: Column, size: Column) -> Column:
+    """All non-empty subsets of a small sorted array, each joined into one text key."""
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), size).cast("int") - 1)
+    return F.transform(masks, lambda m: F.array_join(
+        F.filter(arr, lambda x, i: F.floor(m / F.pow(F.lit(2), i)).cast("int") % 2 == 1), "\u0001"))
+
+
+def _jaccard(a: Column, b: Column) -> Column:
+    return F.size(F.array_intersect(a, b)).cast("double") / F.size(F.array_union(a, b)).cast("double")
+
+
 def similar_restaurants(restaurants: DataFrame, categories: DataFrame, k: int = 5) -> DataFrame:
     """Top-k other restaurants per restaurant by Jaccard overlap of category sets.
 
-    Restaurants sharing the same category set are grouped first, so pairs are
-    formed between distinct sets only; each set keeps just its k + 1 smallest
-    ids as candidates. A restaurant's answer is its set's ranked candidate list
-    without itself, so the output stays linear in the number of restaurants.
+    Exact without pairing every two restaurants that share a category. Each
+    restaurant's set B is indexed under every non-empty subset T of B together
+    with |B|, keeping only the k + 1 smallest ids per (T, |B|). For a set A the
+    candidates are the index entries of A's subsets: a restaurant missing from
+    its (A ∩ B, |B|) entry is preceded there by k + 1 restaurants with smaller
+    ids and at least the same overlap, hence at least the same similarity, so it
+    cannot be in A's top k + 1. Answers are computed once per distinct set and
+    handed to its restaurants, dropping the restaurant itself. Sets larger than
+    MAX_SUBSET_INDEX are paired through their shared categories instead.
     """
-    clean = categories.join(restaurants.select(F.col("id").alias("restaurant_id")), "restaurant_id", "left_semi")
+    known = restaurants.select(F.col("id").alias("restaurant_id"))
+    clean = categories.join(known, "restaurant_id", "left_semi")
     clean = clean.select("restaurant_id", F.lower(F.trim(F.col("category"))).alias("c")).where(F.col("c") != "")
     sets = clean.groupBy("restaurant_id").agg(F.array_sort(F.collect_set("c")).alias("cset"))
-    sets = sets.withColumn("sig", F.sha2(F.array_join("cset", "\u0001"), 256))
-    set_table = sets.groupBy("sig").agg(F.first("cset").alias("cset"))
-    w_ids = Window.partitionBy("sig").orderBy("restaurant_id")
-    members = sets.withColumn("_r", F.row_number().over(w_ids)).where(F.col("_r") <= k + 1).select("sig", F.col("restaurant_id").alias("other_id"))
-    elems = set_table.select("sig", "cset", F.explode("cset").alias("c"))
-    pairs = (
-        elems.alias("a").join(elems.alias("b"), "c")
-        .select(F.col("a.sig").alias("sig"), F.col("b.sig").alias("osig"), F.col("a.cset").alias("acs"), F.col("b.cset").alias("bcs"))
-        .distinct()
-    )
-    pairs = pairs.withColumn(
-        "similarity",
-        F.size(F.array_intersect("acs", "bcs")).cast("double") / F.size(F.array_union("acs", "bcs")).cast("double"),
-    ).select("sig", "osig", "similarity")
-    cands = pairs.join(members.withColumnRenamed("sig", "osig"), "osig")
+    sets = sets.withColumn("m", F.size("cset")).withColumn("sig", F.array_join("cset", "\u0001"))
+    small = sets.where(F.col("m") <= MAX_SUBSET_INDEX)
+    large = sets.where(F.col("m") > MAX_SUBSET_INDEX)
+
+    entries = small.select("restaurant_id", "cset", "m", F.explode(_subsets(F.col("cset"), F.col("m"))).alias("t"))
+    w_entry = Window.partitionBy("t", "m").orderBy("restaurant_id")
+    index = entries.withColumn("_r", F.row_number().over(w_entry)).where(F.col("_r") <= k + 1).select(
+        "t", F.col("restaurant_id").alias("other_id"), F.col("cset").alias("ocset"))
+
+    distinct_sets = sets.groupBy("sig").agg(F.first("cset").alias("cset"), F.first("m").alias("m"))
+    probes = distinct_sets.where(F.col("m") <= MAX_SUBSET_INDEX).select(
+        "sig", "cset", F.explode(_subsets(F.col("cset"), F.col("m"))).alias("t"))
+    cands = probes.join(index, "t").select("sig", "cset", "other_id", "ocset")
+
+    # Large sets: pair through shared categories, in both directions.
+    large_elems = large.select(F.col("restaurant_id").alias("lid"), F.col("cset").alias("lcset"),
+                               F.col("sig").alias("lsig"), F.explode("cset").alias("c"))
+    all_elems = sets.select("restaurant_id", "cset", "sig", F.explode("cset").alias("c"))
+    lpairs = large_elems.join(all_elems, "c").select("lid", "lcset", "lsig", "restaurant_id", "cset", "sig").distinct()
+    cands = cands.unionByName(lpairs.select(F.col("sig"), F.col("cset"), F.col("lid").alias("other_id"),
+                                            F.col("lcset").alias("ocset")))
+    cands = cands.unionByName(lpairs.select(F.col("lsig").alias("sig"), F.col("lcset").alias("cset"),
+                                            F.col("restaurant_id").alias("other_id"), F.col("cset").alias("ocset")))
+    cands = cands.select("sig", "other_id", _jaccard(F.col("cset"), F.col("ocset")).alias("similarity")).distinct()
     w_c = Window.partitionBy("sig").orderBy(F.col("similarity").desc(), F.col("other_id").asc())
-    cands = cands.withColumn("_cr", F.row_number().over(w_c)).where(F.col("_cr") <= k + 1)
+    cands = cands.withColumn("_cr", F.row_number().over(w_c)).where(F.col("_cr") <= k + 1).drop("_cr")
     out = sets.select("restaurant_id", "sig").join(cands, "sig").where(F.col("other_id") != F.col("restaurant_id"))
     w_o = Window.partitionBy("restaurant_id").orderBy(F.col("similarity").desc(), F.col("other_id").asc())
     out = out.withColumn("rank", F.row_number().over(w_o).cast("int")).where(F.col("rank") <= k)

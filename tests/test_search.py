@@ -144,9 +144,30 @@ def test_similar_restaurants_brute_force(spark, sf001):
     got = {}
     for r in jobs.similar_restaurants(spark, sf001, k).collect():
         got.setdefault(r["id"], []).append((r["rank"], r["other_id"], round(r["similarity"], 9)))
-    sample = sorted(sets)[:40]
-    for a in sample:
+    for a in sorted(sets):
         cands = [(-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in sets if b != a and sets[a] & sets[b]]
         cands.sort()
         want = [(i + 1, b, round(-s, 9)) for i, (s, b) in enumerate(cands[:k])]
         assert sorted(got.get(a, [])) == want
+
+
+def test_similar_restaurants_large_sets(spark):
+    import random
+
+    rnd = random.Random(3)
+    vocab = [f"c{i}" for i in range(16)]
+    rows, sets = [], {}
+    for rid in range(1, 41):
+        size = 12 if rid in (5, 17) else rnd.randint(0, 4)
+        chosen = rnd.sample(vocab, size)
+        sets[rid] = {c.lower() for c in chosen}
+        rows += [(len(rows) + 1, rid, f" {c.upper()} " if i % 2 else c) for i, c in enumerate(chosen)]
+    cats = spark.createDataFrame(rows, "id long, restaurant_id long, category string")
+    rest = spark.createDataFrame([(rid,) for rid in sets], "id long")
+    for k in (1, 4):
+        got = {}
+        for r in srch.similar_restaurants(rest, cats, k).collect():
+            got.setdefault(r["id"], []).append((r["rank"], r["other_id"], round(r["similarity"], 9)))
+        for a in sets:
+            cands = sorted((-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in sets if b != a and sets[a] & sets[b])
+            assert sorted(got.get(a, [])) == [(i + 1, b, round(-s, 9)) for i, (s, b) in enumerate(cands[:k])]
