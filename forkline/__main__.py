@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.appName(f"forkline-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

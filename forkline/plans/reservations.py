@@ -77,7 +77,7 @@ def booking_cancellations(spark: SparkSession, data_dir: str, out_dir: str | Non
     live = adm.where(F.col("status") == "ok").join(
         outcome.where(F.col("status") == "ok").select(F.col("booking_id").alias("request_id")), "request_id", "left_anti")
     live.select(F.col("request_id").alias("id"), "user_id", "user_email", "restaurant_id", F.col("start").alias("time_start"),
-                "time_end", "people_count").write.mode("overwrite").parquet(
+                "time_end", "people_count").write.parquet(
         os.path.join(out_dir or new_work_dir(spark, "booking_cancellations"), "bookings"))
     return outcome
 
@@ -128,7 +128,7 @@ def reservation_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply the booking log; write live bookings, occupancy, payment requests and receipts."""
     out_dir = out_dir or new_work_dir(spark, "reservations")
     outcomes_path = os.path.join(out_dir, "outcomes")
-    reservation_outcomes(spark, data_dir).write.mode("overwrite").parquet(outcomes_path)
+    reservation_outcomes(spark, data_dir).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     books = outcomes.where((F.col("kind") == "book") & (F.col("status") == "ok"))
     cancelled = outcomes.where((F.col("kind") == "cancel") & (F.col("status") == "ok")).select(
@@ -136,12 +136,12 @@ def reservation_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     reqs = _requests(spark, data_dir).select("request_id", "seq", "user_email", "restaurant_id", "people_count")
     live = books.join(cancelled, "request_id", "left_anti").join(reqs, "request_id")
     live.select(F.col("request_id").alias("id"), "user_id", "user_email", "restaurant_id", "time_start", "time_end",
-                "people_count").write.mode("overwrite").parquet(os.path.join(out_dir, "bookings"))
-    bk.occupancy(live.withColumnRenamed("time_start", "start")).write.mode("overwrite").parquet(
+                "people_count").write.parquet(os.path.join(out_dir, "bookings"))
+    bk.occupancy(live.withColumnRenamed("time_start", "start")).write.parquet(
         os.path.join(out_dir, "restaurant_slots"))
     payments = reservation_payment_requests(spark, data_dir, outcomes)
     recorded = pay.record_receipts(pay.fingerprint(payments))
-    pay.receipts_table(recorded).write.mode("overwrite").parquet(os.path.join(out_dir, "receipts"))
+    pay.receipts_table(recorded).write.parquet(os.path.join(out_dir, "receipts"))
     return outcomes
 
 

@@ -57,19 +57,19 @@ def review_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_creates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     outcomes, table = rv.create_reviews(_t(spark, data_dir, "reviews"), _t(spark, data_dir, "review_requests"),
                                         _t(spark, data_dir, "restaurants"))
-    table.write.mode("overwrite").parquet(os.path.join(out_dir or new_work_dir(spark, "review_creates"), "reviews"))
+    table.write.parquet(os.path.join(out_dir or new_work_dir(spark, "review_creates"), "reviews"))
     return outcomes
 
 
 def review_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     outcomes, table = rv.edit_reviews(_t(spark, data_dir, "reviews"), _t(spark, data_dir, "review_requests"))
-    table.write.mode("overwrite").parquet(os.path.join(out_dir or new_work_dir(spark, "review_edits"), "reviews"))
+    table.write.parquet(os.path.join(out_dir or new_work_dir(spark, "review_edits"), "reviews"))
     return outcomes
 
 
 def review_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     outcomes, table = rv.delete_reviews(_t(spark, data_dir, "reviews"), _t(spark, data_dir, "review_requests"))
-    table.write.mode("overwrite").parquet(os.path.join(out_dir or new_work_dir(spark, "review_deletes"), "reviews"))
+    table.write.parquet(os.path.join(out_dir or new_work_dir(spark, "review_deletes"), "reviews"))
     return outcomes
 
 
@@ -79,15 +79,15 @@ def apply_review_log(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[
     reviews = _t(spark, data_dir, "reviews")
     outcomes, table = rv.apply_review_log(reviews, _t(spark, data_dir, "review_requests"), _t(spark, data_dir, "restaurants"))
     out_path = os.path.join(out_dir, "outcomes")
-    outcomes.write.mode("overwrite").parquet(out_path)
+    outcomes.write.parquet(out_path)
     outcomes = spark.read.parquet(out_path)
     table_path = os.path.join(out_dir, "reviews")
-    table.write.mode("overwrite").parquet(table_path)
+    table.write.parquet(table_path)
     table = spark.read.parquet(table_path)
     touched = rv.touched_restaurants(outcomes, reviews, table)
     stats = rv.refresh_stats(rv.rating_stats(reviews), table, touched)
     stats_path = os.path.join(out_dir, "restaurant_stats")
-    stats.write.mode("overwrite").parquet(stats_path)
+    stats.write.parquet(stats_path)
     return outcomes, table, spark.read.parquet(stats_path)
 
 

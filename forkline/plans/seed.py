@@ -165,7 +165,7 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     """Write once to shared storage and read back, so several outputs reuse one computation."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -185,7 +185,7 @@ def build_seed_tables(
     written = {}
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written[name] = spark.read.parquet(path)
     return written
 

@@ -39,7 +39,7 @@ def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as header-first CSV with its column order; return the data rows written."""
     obs = Observation()
     counted = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").options(**_EXACT_WRITE).csv(path)
+    counted.write.options(**_EXACT_WRITE).csv(path)
     return int(obs.get["rows"])
 
 
