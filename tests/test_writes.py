@@ -202,3 +202,60 @@ def test_receipt_statements_list_receipts_in_order(spark, sf001):
                 nxt = s["body"].find(text, pos)
                 assert nxt >= 0
             pos = s["body"].find(stamp, pos) + 1
+
+
+def test_monthly_billing_brute_force(spark, sf001):
+    from decimal import Decimal
+
+    decided, _ = sequential_sponsorships(sf001)
+    reqs = _read(sf001, "owner_requests").set_index("request_id")
+    ok = sorted((reqs.loc[rid].seq, rid) for rid, (st, _r) in decided.items() if st == "ok")
+    by_rest = {}
+    for _, rid in ok:
+        q = reqs.loc[rid]
+        by_rest.setdefault(q.restaurant_id, []).append((q.requested_at.date(), q.tier, _go_month(q.requested_at.date())))
+    want = {}
+    for r, purchases in by_rest.items():
+        for i, (start, tier, until) in enumerate(purchases):
+            end = min(until, purchases[i + 1][0]) if i + 1 < len(purchases) else until
+            day = start
+            while day < end:
+                month = day.replace(day=1)
+                nxt = (month.replace(year=month.year + 1, month=1) if month.month == 12 else month.replace(month=month.month + 1))
+                days_in = (nxt - month).days
+                stop = min(end, nxt)
+                w = want.setdefault((r, month), [0, 0, Decimal(0)])
+                w[0] = max(w[0], tier)
+                w[1] += (stop - day).days
+                w[2] += Decimal(tier * 20 * (stop - day).days) / Decimal(days_in)
+                day = stop
+    got = {(x["restaurant_id"], x["month"]): (x["max_tier"], x["active_days"], x["amount"])
+           for x in sp_jobs.monthly_sponsor_billing(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for key, (tier, days, amount) in want.items():
+        assert got[key][:2] == (tier, days)
+        assert abs(got[key][2] - amount) <= Decimal("0.01")
+
+
+def test_reservation_commission_brute_force(spark, sf001):
+    from decimal import Decimal
+
+    from forkline.plans import reservations as res_jobs
+    from tests.test_reservations import sequential_reservations
+
+    outcomes = sequential_reservations(sf001)
+    req = _read(sf001, "booking_requests")
+    want = {}
+    for r in req[req.kind == "book"].itertuples():
+        if outcomes[r.request_id][0] != "ok":
+            continue
+        month = r.time_start.date().replace(day=1)
+        w = want.setdefault((r.restaurant_id, month), [0, 0])
+        w[0] += 1
+        w[1] += int(r.people_count)
+    got = {(x["restaurant_id"], x["month"]): x for x in res_jobs.reservation_commission(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for key, (n, seats) in want.items():
+        g = got[key]
+        assert (g["bookings"], g["seats"]) == (n, seats)
+        assert g["commission"] == (Decimal(seats * 10) * Decimal("0.05")).quantize(Decimal("0.01"))
