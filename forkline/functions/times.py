@@ -68,11 +68,12 @@ def seconds_to_hm(sec: Column) -> Column:
     return F.when(sec.isNotNull(), F.format_string("%02d:%02d", (sec / 3600).cast("int"), ((sec % 3600) / 60).cast("int")))
 
 
-_HMS = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_HMS = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 
 
 def parse_hms(c: Column, strict_two_digits: bool = False) -> Column:
-    """Seconds past midnight of an H:mm:ss text (hours 0-23, minutes and seconds 0-59), else null."""
+    """Seconds past midnight of an H:mm:ss text (one or two hour digits, hours 0-23; two-digit minutes and
+    seconds 0-59), else null."""
     pat = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$" if strict_two_digits else _HMS
     t = strip_ws(c)
     h = F.regexp_extract(t, pat, 1).cast("int")

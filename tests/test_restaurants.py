@@ -36,6 +36,8 @@ def test_create_validation_cases(spark):
         create(10, 10, owner=0),
         create(11, 11, name="  "),
         create(12, 12, slots=-1),
+        create(13, 13, o="9:00:00", c=" 17:00:00 "),
+        create(14, 14, o="09:0:00"),
     ], OWNER_SCHEMA)
     got = {r["request_id"]: (r["reason"], r["_open_txt"], r["_close_txt"]) for r in rest.validate_creates(reqs).collect()}
     assert got[1] == (None, "10:00:00", "18:00:00")
@@ -43,6 +45,7 @@ def test_create_validation_cases(spark):
         "latitude", "longitude", "opening_time", "opening_time", "categories", "time_order", "time_order"]
     assert got[9] == (None, "09:00:00", "00:00:00")
     assert [got[i][0] for i in range(10, 13)] == ["owner", "name", "max_slots"]
+    assert got[13] == (None, "09:00:00", "17:00:00") and got[14][0] == "opening_time"
 
 
 def test_creates_names_and_ids(spark):
