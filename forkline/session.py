@@ -13,17 +13,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     When the setting is absent on a local master, as in tests, a fresh local
-    folder is made and recorded in the session, so later calls reuse it. On a
-    cluster the setting must name shared storage, so its absence is an error.
+    folder becomes the context's checkpoint folder (the setting itself cannot
+    change at run time), so later calls reuse it. On a cluster the setting must
+    name shared storage, so its absence is an error.
     """
+    sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        current = sc.getCheckpointDir()
+        if current:
+            return current
+        if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         d = tempfile.mkdtemp(prefix="forkline-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(d)
     return d
 
 
