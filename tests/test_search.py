@@ -4,6 +4,7 @@ import re
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from forkline.operators import search as srch
@@ -99,16 +100,18 @@ def test_antimeridian_nearby(spark):
     assert {r["id"] for r in srch.filter_nearby(docs, 90.0, 0.0, 5000.0).collect()} == {4, 5}
 
 
-def test_batch_search_equals_single_searches(spark, sf001):
-    docs = _docs(sf001)
-    validated = srch.normalize_search_requests(spark.read.parquet(os.path.join(sf001, "search_requests.parquet")))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_search_equals_single_searches(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    docs = _docs(data_dir)
+    validated = srch.normalize_search_requests(spark.read.parquet(os.path.join(data_dir, "search_requests.parquet")))
     ok = validated.where(F.col("status") == "ok")
-    pages, totals = search_batch.answer(ok, jobs.documents(spark, sf001))
+    pages, totals = search_batch.answer(ok, jobs.documents(spark, data_dir))
     got_pages = {}
     for r in pages.collect():
         got_pages.setdefault(r["request_id"], []).append((r["rank"], r["id"], round(r["score"], 6)))
     got_totals = {r["request_id"]: (r["total"], r["pages"]) for r in totals.collect()}
-    sample = ok.orderBy("request_id").limit(120).collect()
+    sample = ok.orderBy("request_id").collect()
     for q in sample:
         qd = q.asDict()
         matches = brute_force(docs, qd)
