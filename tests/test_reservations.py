@@ -3,6 +3,7 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from forkline.operators import bookings as bk
@@ -141,9 +142,11 @@ def sequential_reservations(data_dir):
     return out
 
 
-def test_reservation_log_matches_sequential_model(spark, sf001):
-    expected = sequential_reservations(sf001)
-    got = {r["request_id"]: (r["status"], r["seats_taken"]) for r in res.reservation_outcomes(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reservation_log_matches_sequential_model(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    expected = sequential_reservations(data_dir)
+    got = {r["request_id"]: (r["status"], r["seats_taken"]) for r in res.reservation_outcomes(spark, data_dir).collect()}
     assert got == expected
 
 

@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from forkline.operators import payments as pay
@@ -70,9 +71,11 @@ def sequential_reviews(data_dir):
     return out, stats
 
 
-def test_review_log_matches_sequential_model(spark, sf001, tmp_path):
-    expected, stats = sequential_reviews(sf001)
-    outcomes, _, new_stats = review_jobs.apply_review_log(spark, sf001, str(tmp_path))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_review_log_matches_sequential_model(spark, data_root, scale, tmp_path):
+    data_dir = os.path.join(data_root, scale)
+    expected, stats = sequential_reviews(data_dir)
+    outcomes, _, new_stats = review_jobs.apply_review_log(spark, data_dir, str(tmp_path))
     got = {r["request_id"]: r["status"] for r in outcomes.collect()}
     assert got == expected
     got_stats = {r["restaurant_id"]: (r["review_count"], float(r["average_rating"])) for r in new_stats.collect()}
@@ -116,11 +119,14 @@ def sequential_sponsorships(data_dir):
     return out, table
 
 
-def test_sponsorships_match_sequential_model(spark, sf001, tmp_path):
-    expected, table = sequential_sponsorships(sf001)
-    got = {r["request_id"]: (r["status"], r["reason"]) for r in sp_jobs.sponsorship_upgrades(spark, sf001, str(tmp_path)).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sponsorships_match_sequential_model(spark, data_root, scale, tmp_path):
+    data_dir = os.path.join(data_root, scale)
+    expected, table = sequential_sponsorships(data_dir)
+    got = {r["request_id"]: (r["status"], r["reason"])
+           for r in sp_jobs.sponsorship_upgrades(spark, data_dir, str(tmp_path)).collect()}
     assert got == expected
-    final = {r["restaurant_id"]: (r["tier"], r["until"]) for r in sp_jobs.final_sponsorships(spark, sf001).collect()}
+    final = {r["restaurant_id"]: (r["tier"], r["until"]) for r in sp_jobs.final_sponsorships(spark, data_dir).collect()}
     assert final == table
 
 
