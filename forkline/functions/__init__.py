@@ -1,0 +1 @@
+"""Column expressions shared by the operators: text, keys, times, geo and numbers."""

@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV files and JDBC snapshots."""

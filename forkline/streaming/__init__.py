@@ -1,0 +1 @@
+"""Structured Streaming jobs and the keyed Parquet tables their sinks upsert into."""
