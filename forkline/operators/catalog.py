@@ -59,6 +59,7 @@ def user_crosswalk(users: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- places
 
 def place_keys(raw_places: DataFrame) -> DataFrame:
+    """seq, cleaned source id and its key (null for an empty id) per raw place."""
     return raw_places.select(
         "seq",
         clean_id(F.col("gPlusPlaceId")).alias("source_id"),
@@ -66,6 +67,7 @@ def place_keys(raw_places: DataFrame) -> DataFrame:
 
 
 def compose_address(*parts: Column, max_len: int | None = 100) -> Column:
+    """Non-empty cleaned parts joined with ', ', cut to ``max_len``."""
     cleaned = F.filter(F.array(*[clean_text(p) for p in parts]), lambda x: x != "")
     out = F.array_join(cleaned, ", ")
     return F.substring(out, 1, max_len) if max_len else out
@@ -143,6 +145,7 @@ def prioritize_places(clean: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def listing_tags(raw_listings: DataFrame) -> DataFrame:
+    """seq and up to ten case-insensitively distinct tags from the four tag columns."""
     pieces = F.concat(*[tag_pieces(F.col(c)) for c in ("top_tags", "cuisines", "meals", "features")])
     return raw_listings.select("seq", F.slice(dedupe_ignore_case(pieces), 1, LISTING_CATEGORY_CAP).alias("categories"))
 

@@ -71,6 +71,7 @@ def lookup_by_name(names: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def known_flags(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Adds ``known``: whether the row's restaurant_id is a restaurant id."""
     ids = restaurants.select(F.col("id").alias("restaurant_id")).distinct().withColumn("known", F.lit(True))
     return rows.join(ids, "restaurant_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
 

@@ -54,6 +54,7 @@ def review_page(reviews: DataFrame, restaurants: DataFrame, restaurant_id: int,
 
 
 def page_totals(restaurants: DataFrame, stats: DataFrame, page_size: int) -> DataFrame:
+    """Review totals and page counts per restaurant for a page size (0 means 10)."""
     page_size = DEFAULT_REVIEW_PAGE if page_size == 0 else page_size
     if not 1 <= page_size <= MAX_REVIEW_PAGE:
         raise ValueError("page_size must be 1..100")

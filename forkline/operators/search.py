@@ -36,6 +36,7 @@ def ordered_categories(categories: DataFrame) -> DataFrame:
 
 
 def with_location(df: DataFrame) -> DataFrame:
+    """Adds ``location`` struct(lat, lon) when both coordinates are present."""
     loc = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
                  F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
     return df.withColumn("location", loc)
@@ -62,10 +63,12 @@ def bulk_lines(docs: DataFrame, index: str = "restaurants") -> DataFrame:
 # ---------------------------------------------------------------- text scoring
 
 def tokens(c: Column) -> Column:
+    """Lowercased name tokens: runs of letters, marks, digits or underscores (inner apostrophes kept)."""
     return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
 
 
 def with_name_tokens(docs: DataFrame) -> DataFrame:
+    """Adds the name's tokens as ``_tokens``."""
     return docs.withColumn("_tokens", tokens(F.col("name")))
 
 
@@ -85,6 +88,7 @@ def term_frequencies(tokenized: DataFrame, terms: DataFrame | None = None) -> Da
 
 
 def idf(n: Column, n_docs: Column) -> Column:
+    """BM25 inverse document frequency ln(1 + (N - n + 0.5) / (n + 0.5))."""
     return F.log(F.lit(1.0) + (n_docs - n + F.lit(0.5)) / (n + F.lit(0.5)))
 
 
@@ -107,6 +111,7 @@ def bm25_score(doc_tokens: Column, weighted_terms: Column, norm: Column) -> Colu
 
 
 def contains_all(doc_tokens: Column, terms: Column) -> Column:
+    """True when there is at least one query term and the document holds every one."""
     return (F.size(terms) > 0) & (F.size(F.array_except(terms, doc_tokens)) == 0)
 
 
@@ -122,14 +127,17 @@ def prefix_like_pattern(prefix: Column) -> Column:
 
 
 def prefix_match(name: Column, prefix: Column) -> Column:
+    """Case-insensitive prefix match with ``*`` and ``?`` as wildcards."""
     return F.like(F.lower(name), prefix_like_pattern(prefix), F.lit("\\"))
 
 
 def filter_category(docs: DataFrame, category: str) -> DataFrame:
+    """Documents whose category list holds ``category`` exactly."""
     return docs.where(F.array_contains("categories", F.lit(category)))
 
 
 def filter_name_prefix(docs: DataFrame, prefix: str) -> DataFrame:
+    """Documents whose name starts with ``prefix``."""
     return docs.where(prefix_match(F.col("name"), F.lit(prefix)))
 
 
@@ -204,6 +212,7 @@ def score_order() -> list[Column]:
 
 
 def search_page(docs: DataFrame, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE, **filters) -> DataFrame:
+    """One page of matching documents ranked by score, then id."""
     matches = search(docs, **filters)
     ranked = page_of(matches, page, page_size, score_order())
     return ranked.select(
@@ -215,6 +224,7 @@ def search_page(docs: DataFrame, page: int = 1, page_size: int = DEFAULT_PAGE_SI
 
 
 def nearest(docs: DataFrame, lat: float, lon: float, radius_m: float, k: int) -> DataFrame:
+    """The ``k`` nearest documents within the radius, with rank and distance."""
     near = filter_nearby(docs, lat, lon, radius_m)
     return page_of(near, 1, k, [F.col("distance_m").asc(), F.col("id").asc()]).select("rank", "id", "name", "distance_m")
 

@@ -38,20 +38,24 @@ def _restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_subject_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking requests re-keyed from account subjects to numeric user ids (FNV-1a)."""
     return bk.subject_keys(_requests(spark, data_dir)).select("request_id", "subject", "user_id")
 
 
 def booking_working_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening interval and seat setting of the requested restaurant on the requested date."""
     books = _requests(spark, data_dir).where(F.col("kind") == "book")
     return bk.working_hours(books, _restaurants(spark, data_dir))
 
 
 def scheduled_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book requests with user ids, checked and placed on half-hour slots."""
     books = bk.subject_keys(_requests(spark, data_dir).where(F.col("kind") == "book"))
     return bk.schedule(books, _restaurants(spark, data_dir))
 
 
 def booking_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, slot start and end of every book request."""
     return scheduled_books(spark, data_dir).select("request_id", "status", "start", "time_end")
 
 
@@ -63,6 +67,7 @@ def admitted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission of scheduled book requests per slot in arrival order (cancellations ignored)."""
     return bk.admit(scheduled_books(spark, data_dir)).select("request_id", "restaurant_id", "start", "status", "seats_after")
 
 
@@ -72,6 +77,7 @@ def _cancellations(spark: SparkSession, data_dir: str, adm: DataFrame) -> DataFr
 
 
 def booking_cancellations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Holder-only cancellations of admitted bookings; the live bookings are written as a table."""
     adm = admitted(spark, data_dir)
     outcome = _cancellations(spark, data_dir, adm)
     live = adm.where(F.col("status") == "ok").join(
@@ -90,10 +96,12 @@ def _live_after_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats taken and left per slot over the bookings still live after cancellations."""
     return bk.occupancy(_live_after_cancellations(spark, data_dir))
 
 
 def free_seats_by_slot(spark: SparkSession, data_dir: str, day: str = "2026-05-01") -> DataFrame:
+    """Free seats in every half-hour slot of every restaurant's opening hours on ``day``."""
     return bk.free_seats(_restaurants(spark, data_dir), bk.occupancy(_live_after_cancellations(spark, data_dir)), day)
 
 
@@ -108,10 +116,12 @@ def booking_payments_with_times(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def booking_payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One payment request per admitted booking: ten per person, with description and key."""
     return booking_payments_with_times(spark, data_dir).select(*PAYMENT_REQUEST_COLUMNS)
 
 
 def reservation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every booking request when books and cancels apply together in seq order."""
     return bk.apply_booking_log(_requests(spark, data_dir), _restaurants(spark, data_dir))
 
 

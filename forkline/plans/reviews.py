@@ -32,6 +32,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def restaurant_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean rating to two decimals and review count per reviewed restaurant."""
     return rv.rating_stats(_t(spark, data_dir, "reviews"))
 
 
@@ -47,14 +48,17 @@ def review_page(
 
 
 def review_page_totals(spark: SparkSession, data_dir: str, page_size: int = 10) -> DataFrame:
+    """Review totals and page counts per restaurant, from the rating statistics."""
     return rv.page_totals(_t(spark, data_dir, "restaurants"), rv.rating_stats(_t(spark, data_dir, "reviews")), page_size)
 
 
 def review_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review create, update and delete requests validated in the order of checks."""
     return rv.validate_review_requests(_t(spark, data_dir, "review_requests")).select("request_id", "status", "reason")
 
 
 def review_creates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Create requests decided against the table; the table with inserted reviews is written."""
     outcomes, table = rv.create_reviews(_t(spark, data_dir, "reviews"), _t(spark, data_dir, "review_requests"),
                                         _t(spark, data_dir, "restaurants"))
     table.write.parquet(os.path.join(out_dir or new_work_dir(spark, "review_creates"), "reviews"))
@@ -62,12 +66,14 @@ def review_creates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def review_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Author-only edits decided against the table; the edited table is written."""
     outcomes, table = rv.edit_reviews(_t(spark, data_dir, "reviews"), _t(spark, data_dir, "review_requests"))
     table.write.parquet(os.path.join(out_dir or new_work_dir(spark, "review_edits"), "reviews"))
     return outcomes
 
 
 def review_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Author-only deletes decided in seq order; the table without deleted reviews is written."""
     outcomes, table = rv.delete_reviews(_t(spark, data_dir, "reviews"), _t(spark, data_dir, "review_requests"))
     table.write.parquet(os.path.join(out_dir or new_work_dir(spark, "review_deletes"), "reviews"))
     return outcomes
@@ -92,10 +98,12 @@ def apply_review_log(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[
 
 
 def review_write_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The review request log applied in seq order; writes reviews and refreshed statistics."""
     outcomes, _, _ = apply_review_log(spark, data_dir, out_dir or new_work_dir(spark, "review_writes"))
     return outcomes
 
 
 def incremental_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statistics refreshed only for restaurants touched by the review log."""
     _, _, stats = apply_review_log(spark, data_dir, out_dir or new_work_dir(spark, "review_writes"))
     return stats

@@ -58,35 +58,43 @@ FROM u
 
 
 def seed_app_users(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """User table built from the source accounts."""
     users = cat.app_users(read_table(spark, data_dir, "raw_users"), domain)
     return users.select("seq", "user_id", "username", "email", "source_id")
 
 
 def user_id_crosswalk(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Cleaned source user id to user key, as the review loader looks it up."""
     return cat.user_crosswalk(cat.app_users(read_table(spark, data_dir, "raw_users"), domain))
 
 
 def place_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable 63-bit key of every raw place record's source id."""
     return cat.place_keys(read_table(spark, data_dir, "raw_places"))
 
 
 def clean_place_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw places with a name and two finite coordinates, with match key and address."""
     return cat.clean_places(read_table(spark, data_dir, "raw_places"))
 
 
 def place_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One opening and closing time per raw place from its weekday ranges."""
     return cat.opening_hours(read_table(spark, data_dir, "raw_places"))
 
 
 def place_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening and closing time per weekday of every raw place."""
     return cat.weekly_hours(read_table(spark, data_dir, "raw_places"))
 
 
 def place_review_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct review tags per source place id."""
     return cat.place_categories(read_table(spark, data_dir, "raw_reviews"))
 
 
 def prioritized_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean places ordered with review-tagged places first, file order within each group."""
     prio = cat.prioritize_places(
         cat.clean_places(read_table(spark, data_dir, "raw_places")),
         cat.place_categories(read_table(spark, data_dir, "raw_reviews")),
@@ -95,6 +103,7 @@ def prioritized_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten categories per second-source listing."""
     return cat.listing_tags(read_table(spark, data_dir, "raw_listings"))
 
 
@@ -118,18 +127,22 @@ def _users_once(spark: SparkSession, data_dir: str, domain: str) -> DataFrame:
 
 
 def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded catalog: first candidate per normalised name across both sources, with keys."""
     return _catalog(spark, data_dir).select(*cat.CATALOG_COLUMNS)
 
 
 def seed_restaurant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered category rows of the seeded catalog with dense ids."""
     return cat.catalog_categories(_catalog(spark, data_dir))
 
 
 def exact_name_place_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simpler place cleaner: first row per exact name with constant defaults."""
     return cat.exact_name_places(read_table(spark, data_dir, "raw_places"))
 
 
 def clean_source_reviews(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned rating, comment and creation time of every raw review."""
     return cat.clean_reviews(read_table(spark, data_dir, "raw_reviews"), as_of)
 
 
@@ -137,12 +150,14 @@ def resolved_source_reviews(
     spark: SparkSession, data_dir: str, orphans: str = "fallback", as_of: _dt.datetime = DEFAULT_AS_OF,
     domain: str = DEFAULT_DOMAIN,
 ) -> DataFrame:
+    """Cleaned reviews with catalog and user keys; unmatched ids fall back or are dropped."""
     users = _users_once(spark, data_dir, domain)
     return cat.resolve_reviews(read_table(spark, data_dir, "raw_reviews"), users, _catalog_once(spark, data_dir), as_of, orphans)
 
 
 def seed_reviews(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     # The resolved reviews are deduplicated and then numbered, which reads them twice.
+    """First review per resolved (restaurant, user), numbered densely by file order."""
     resolved = resolved_source_reviews(spark, data_dir, "fallback", as_of).checkpoint(eager=True)
     return cat.seed_review_table(resolved).drop("seq")
 
@@ -156,10 +171,12 @@ def demo_bookings(spark: SparkSession, data_dir: str, n: int | None = None, doma
 
 
 def welcome_mail_outbox(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """One welcome message per new user, with the first failed check as status."""
     return cat.welcome_outbox(cat.app_users(read_table(spark, data_dir, "raw_users"), domain))
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewers per source place."""
     return cat.distinct_reviewers(read_table(spark, data_dir, "raw_reviews"))
 
 
