@@ -26,9 +26,15 @@ def seq_bucket(c: Column | str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
 
 
 def time_bucket(ts: Column | str, seconds: int = 60) -> Column:
-    """Range bucket of a timestamp order key."""
+    """Range bucket of a timestamp_ntz order key, computed from its wall-clock fields.
+
+    No session time zone is involved, so the bucket never decreases along the
+    timestamp (a zone's daylight-saving fold would repeat wall times).
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(col.cast("timestamp")) / F.lit(seconds * 1_000_000))
+    secs = (F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col))
+    return F.floor(secs / F.lit(seconds))
 
 
 def dense_number(
