@@ -186,7 +186,9 @@ def _pair_step(state: _PairState, row: dict) -> dict | None:
         if state.live_id is not None:
             return {"request_id": rid, "status": "already_exists", "review_id": None, "new_rating": None,
                     "new_comment": None, "effect": None}
-        state.live_id = -1
+        # A create carries the id it was given in the previous pass (or none yet).
+        provisional = opt_int(row["review_id"])
+        state.live_id = provisional if provisional is not None else -1
         return {"request_id": rid, "status": "ok", "review_id": None, "new_rating": opt_int(row["rating"]),
                 "new_comment": row["comment"], "effect": "create"}
     target = int(row["review_id"])
@@ -201,53 +203,91 @@ def _pair_step(state: _PairState, row: dict) -> dict | None:
             "new_comment": row["comment"], "effect": "update"}
 
 
-def decide_review_log(reviews: DataFrame, requests: DataFrame, restaurants: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decide_review_log(reviews: DataFrame, requests: DataFrame, restaurants: DataFrame,
+                      max_passes: int = 4) -> tuple[DataFrame, DataFrame]:
     """Decide creates, edits and deletes in seq order; returns (folded outcomes, fixed outcomes).
 
-    Edits and deletes address existing reviews by id, so each request is routed to
-    the (restaurant, user) pair of the review it names; a request from someone
-    other than the author is forbidden outright. Per pair, an ordered fold keeps
-    only whether a live review exists. New review ids are dense after the current
-    maximum in seq order of accepted creates. Folded rows carry seq, kind,
-    restaurant_id, user_id, requested_at, review_id, new_rating, new_comment and
-    effect ('create', 'update', 'delete' or null).
+    Edits and deletes address reviews by id, so each request is routed to the
+    (restaurant, user) pair of the review it names; a request from someone other
+    than the author is forbidden outright. Per pair, an ordered fold keeps only
+    whether a live review exists. New review ids are dense after the current
+    maximum in seq order of accepted creates. Edits naming a review created in
+    the same log are routed through the ids of the previous pass, and the fold
+    is repeated until those ids no longer change (one pass when no request names
+    a new id). Folded rows carry seq, kind, restaurant_id, user_id, requested_at,
+    review_id, new_rating, new_comment and effect ('create', 'update', 'delete'
+    or null).
     """
     checked = validate_review_requests(requests)
     known = restaurants.select(F.col("id").alias("restaurant_id")).distinct().withColumn("_known", F.lit(True))
     authors = reviews.select("review_id", F.col("restaurant_id").alias("_r"), F.col("user_id").alias("_u"))
+    max_id = reviews.select(F.coalesce(F.max("review_id"), F.lit(0))).scalar()
 
     creates = checked.where(F.col("kind") == "create").join(known, "restaurant_id", "left")
     create_fixed = creates.where((F.col("status") == "invalid") | F.col("_known").isNull()).select(
         "request_id", F.when(F.col("status") == "invalid", "invalid").otherwise("not_found").alias("status"))
-    create_events = creates.where((F.col("status") == "ok") & F.col("_known").isNotNull()).select(
-        "request_id", "seq", "kind", "restaurant_id", "user_id", F.lit(None).cast("long").alias("review_id"),
-        "rating", "comment")
+    create_rows = creates.where((F.col("status") == "ok") & F.col("_known").isNotNull()).select(
+        "request_id", "seq", "kind", "restaurant_id", "user_id", "rating", "comment")
 
     edits = checked.where(F.col("kind").isin("update", "delete")).join(authors, "review_id", "left")
     routed = (F.col("status") == "ok") & F.col("_u").isNotNull() & (F.col("_u") == F.col("user_id"))
-    edit_fixed = edits.where(~routed).select(
-        "request_id", F.when(F.col("status") == "invalid", "invalid").otherwise("forbidden").alias("status"))
     edit_events = edits.where(routed).select(
         "request_id", "seq", "kind", F.col("_r").alias("restaurant_id"), "user_id", "review_id", "rating", "comment")
+    # Valid edits naming an id that no stored review has may name a review created in this log.
+    pending = edits.where((F.col("status") == "ok") & F.col("_u").isNull()).select(
+        "request_id", "seq", "kind", "user_id", "review_id", "rating", "comment")
+    edit_fixed = edits.where(~routed & ~((F.col("status") == "ok") & F.col("_u").isNull())).select(
+        "request_id", F.when(F.col("status") == "invalid", "invalid").otherwise("forbidden").alias("status"))
 
     initial = reviews.select(
         F.lit(None).cast("long").alias("request_id"), F.lit(-1).cast("long").alias("seq"), F.lit("initial").alias("kind"),
         "restaurant_id", "user_id", "review_id", F.lit(None).cast("int").alias("rating"), F.lit(None).cast("string").alias("comment"))
-    # Only pairs that some request touches need their initial review in the fold.
-    touched = create_events.select("restaurant_id", "user_id").unionByName(edit_events.select("restaurant_id", "user_id")).distinct()
-    initial = initial.join(touched, ["restaurant_id", "user_id"], "left_semi")
-
-    events = initial.unionByName(create_events).unionByName(edit_events)
-    folded = ordered_fold(events, ["restaurant_id", "user_id"], ["seq"], _PairState, _pair_step, _FOLD_SCHEMA)
-    routes = events.where(F.col("request_id").isNotNull()).select("request_id", "restaurant_id")
     base = requests.select("request_id", "seq", "kind", "user_id", "requested_at")
-    decided = folded.join(base, "request_id").join(routes, "request_id")
-    max_id = reviews.select(F.coalesce(F.max("review_id"), F.lit(0))).scalar()
-    new_ids = dense_number(
-        decided.where(F.col("effect") == "create").select("request_id", "seq"), ["seq"], seq_bucket("seq"), name="_rank"
-    ).select("request_id", (F.col("_rank") + max_id).alias("_new_id"))
-    decided = decided.join(new_ids, "request_id", "left").withColumn("review_id", F.coalesce("review_id", "_new_id")).drop("_new_id")
-    fixed = create_fixed.unionByName(edit_fixed).join(base.select("request_id", "kind"), "request_id").select(
+
+    def run(provisional: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """One pass; ``provisional`` maps create request_id to the id given in the previous pass."""
+        if provisional is None:
+            cre = create_rows.withColumn("review_id", F.lit(None).cast("long"))
+            late = pending.limit(0).select("request_id", "seq", "kind", F.lit(None).cast("long").alias("restaurant_id"),
+                                           "user_id", "review_id", "rating", "comment")
+        else:
+            cre = create_rows.join(provisional.select("request_id", F.col("_pid").alias("review_id")), "request_id", "left")
+            targets = cre.where(F.col("review_id").isNotNull()).select(
+                F.col("review_id"), F.col("restaurant_id").alias("_cr"), F.col("user_id").alias("_cu"))
+            late = pending.join(targets, "review_id").where(F.col("_cu") == F.col("user_id")).select(
+                "request_id", "seq", "kind", F.col("_cr").alias("restaurant_id"), "user_id", "review_id", "rating", "comment")
+        cre = cre.select("request_id", "seq", "kind", "restaurant_id", "user_id", "review_id", "rating", "comment")
+        moving = cre.unionByName(edit_events).unionByName(late)
+        touched = moving.select("restaurant_id", "user_id").distinct()
+        events = initial.join(touched, ["restaurant_id", "user_id"], "left_semi").unionByName(moving)
+        folded = ordered_fold(events, ["restaurant_id", "user_id"], ["seq"], _PairState, _pair_step, _FOLD_SCHEMA)
+        routes = moving.select("request_id", "restaurant_id")
+        decided = folded.join(base, "request_id").join(routes, "request_id")
+        ranks = dense_number(decided.where(F.col("effect") == "create").select("request_id", "seq"), ["seq"],
+                             seq_bucket("seq"), name="_rank")
+        ids = ranks.select("request_id", (F.col("_rank") + max_id).alias("_pid"))
+        decided = decided.join(ids, "request_id", "left").withColumn("review_id", F.coalesce("review_id", "_pid")).drop("_pid")
+        return decided, ids
+
+    n_creates = create_rows.count()
+    names_new = pending.where((F.col("review_id") > max_id) & (F.col("review_id") <= max_id + F.lit(n_creates))).limit(1).count()
+    decided, ids = run(None)
+    if names_new:
+        for _ in range(max_passes):
+            ids = ids.checkpoint(eager=True)
+            decided, new_ids = run(ids)
+            new_ids = new_ids.checkpoint(eager=True)
+            if new_ids.exceptAll(ids).isEmpty() and ids.exceptAll(new_ids).isEmpty():
+                break
+            ids = new_ids
+    if names_new:
+        decided = decided.checkpoint(eager=True)
+        pending_fixed = pending.join(decided.select("request_id"), "request_id", "left_anti").select(
+            "request_id", F.lit("forbidden").alias("status"))
+    else:
+        pending_fixed = pending.select("request_id", F.lit("forbidden").alias("status"))
+    fixed = create_fixed.unionByName(edit_fixed).unionByName(pending_fixed).join(
+        base.select("request_id", "kind"), "request_id").select(
         "request_id", "kind", "status", F.lit(None).cast("long").alias("review_id"))
     return decided, fixed
 

@@ -265,3 +265,28 @@ def test_reservation_commission_brute_force(spark, sf001):
         g = got[key]
         assert (g["bookings"], g["seats"]) == (n, seats)
         assert g["commission"] == (Decimal(seats * 10) * Decimal("0.05")).quantize(Decimal("0.01"))
+
+
+def test_review_log_edits_reviews_created_in_the_same_log(spark):
+    t0 = dt.datetime(2026, 3, 1)
+    reviews = spark.createDataFrame([(1, 10, 7, "old", 3, t0), (2, 11, 7, "old", 4, t0)],
+                                    "review_id long, restaurant_id long, user_id long, comment string, rating int, "
+                                    "created_at timestamp_ntz")
+    restaurants = spark.createDataFrame([(10,), (11,)], "id long")
+    reqs = spark.createDataFrame([
+        (101, 1, t0, "create", None, 10, 5, 2, "new"),
+        (102, 2, t0, "update", 3, 10, 5, 4, None),
+        (103, 3, t0, "update", 3, 10, 6, 1, None),
+        (104, 4, t0, "delete", 3, 10, 5, None, None),
+        (105, 5, t0, "create", None, 10, 5, 5, "again"),
+        (106, 6, t0, "delete", 3, 10, 5, None, None),
+        (107, 7, t0, "update", 4, 10, 5, 1, "edited"),
+        (108, 8, t0, "delete", 1, 10, 7, None, None),
+    ], "request_id long, seq long, requested_at timestamp_ntz, kind string, review_id long, restaurant_id long, "
+       "user_id long, rating int, comment string")
+    outcomes, table = rv.apply_review_log(reviews, reqs, restaurants)
+    got = {r["request_id"]: (r["status"], r["review_id"]) for r in outcomes.collect()}
+    assert got == {101: ("ok", 3), 102: ("ok", 3), 103: ("forbidden", None), 104: ("ok", 3), 105: ("ok", 4),
+                   106: ("forbidden", None), 107: ("ok", 4), 108: ("ok", 1)}
+    rows = {r["review_id"]: (r["rating"], r["comment"]) for r in table.collect()}
+    assert rows == {2: (4, "old"), 4: (1, "edited")}
