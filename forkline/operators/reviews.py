@@ -323,17 +323,18 @@ def rating_changes(reviews: DataFrame, decided: DataFrame) -> DataFrame:
 
     A create adds its rating; a delete removes the rating the review had then; an
     edit that sets a rating adds new - old. The rating a review had before a
-    request is the last rating set by an earlier edit, else the stored one.
+    request is the last one set by an earlier create or edit in the log, else the
+    stored one.
     """
     ok = decided.where(F.col("effect").isNotNull())
     stored = reviews.select("review_id", F.col("rating").alias("_stored"))
-    ed = ok.where(F.col("effect").isin("update", "delete")).join(stored, "review_id", "left")
-    prev = F.last(F.when(F.col("effect") == "update", F.col("new_rating")), ignorenulls=True).over(
+    prev = F.last(F.when(F.col("effect").isin("create", "update"), F.col("new_rating")), ignorenulls=True).over(
         Window.partitionBy("review_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
-    ed = ed.withColumn("_old", F.coalesce(prev, F.col("_stored")))
-    deletes = ed.where(F.col("effect") == "delete").select("restaurant_id", (-F.col("_old")).cast("long").alias("d_sum"),
+    ok = ok.withColumn("_prev", prev).join(stored, "review_id", "left").withColumn(
+        "_old", F.coalesce("_prev", "_stored"))
+    deletes = ok.where(F.col("effect") == "delete").select("restaurant_id", (-F.col("_old")).cast("long").alias("d_sum"),
                                                           F.lit(-1).cast("long").alias("d_count"), "seq")
-    updates = ed.where((F.col("effect") == "update") & F.col("new_rating").isNotNull()).select(
+    updates = ok.where((F.col("effect") == "update") & F.col("new_rating").isNotNull()).select(
         "restaurant_id", (F.col("new_rating") - F.col("_old")).cast("long").alias("d_sum"), F.lit(0).cast("long").alias("d_count"),
         "seq")
     creates = ok.where(F.col("effect") == "create").select("restaurant_id", F.col("new_rating").cast("long").alias("d_sum"),
