@@ -109,6 +109,15 @@ PAYMENT_REQUEST_COLUMNS = ["request_id", "user_id", "user_email", "amount", "pay
                            "idempotency_key"]
 
 
+def slots_for_party(spark: SparkSession, data_dir: str, day: str = "2026-05-01", party: int = 4) -> DataFrame:
+    """Half-hour slots of ``day`` that still seat a party of ``party``, per restaurant, with free seats.
+
+    The free seats are those of ``free_seats_by_slot``; a slot fits when free >= party.
+    """
+    free = bk.free_seats(_restaurants(spark, data_dir), bk.occupancy(_live_after_cancellations(spark, data_dir)), day)
+    return free.where(F.col("free") >= F.lit(party))
+
+
 def booking_payments_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment requests of admitted bookings, with the originating request's time and seq."""
     adm = admitted(spark, data_dir).where(F.col("status") == "ok")

@@ -258,3 +258,12 @@ def test_cancellations_and_occupancy_match_model(spark, sf001):
         if (rid, start) in free:
             assert free[(rid, start)] == left
     assert all(0 <= v <= 50 for v in free.values())
+
+
+def test_slots_for_party_are_free_slots_that_fit(spark, sf001):
+    free = {(r["restaurant_id"], r["slot_start"]): r["free"]
+            for r in res.free_seats_by_slot(spark, sf001, "2026-05-01").collect()}
+    fits = {(r["restaurant_id"], r["slot_start"]): r["free"]
+            for r in res.slots_for_party(spark, sf001, "2026-05-01", 12).collect()}
+    assert fits == {k: v for k, v in free.items() if v >= 12}
+
