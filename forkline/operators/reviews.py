@@ -36,6 +36,23 @@ def rating_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
+def monthly_activity(reviews: DataFrame) -> DataFrame:
+    """Per restaurant and calendar month of creation: reviews, exact mean rating, distinct reviewers.
+
+    Reviewers are counted exactly in two aggregations: (restaurant, month,
+    user) first, keyed on the user too, so a busy restaurant spreads over many
+    reducers; both steps combine map-side.
+    """
+    r = reviews.select("restaurant_id", F.trunc(F.to_date("created_at"), "month").alias("month"), "user_id", "rating")
+    per_user = r.groupBy("restaurant_id", "month", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    g = per_user.groupBy("restaurant_id", "month").agg(
+        F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.count(F.lit(1)).alias("_users"))
+    return g.select("restaurant_id", "month", F.col("_n").cast("long").alias("reviews"),
+                    mean_hundredths(F.col("_s"), F.col("_n")).alias("average_rating"),
+                    F.col("_users").cast("long").alias("reviewers"))
+
+
 def review_page(reviews: DataFrame, restaurants: DataFrame, restaurant_id: int, page: int, page_size: int) -> DataFrame:
     """One page of a restaurant's reviews, newest first (ties: higher review_id first)."""
     page = 1 if page == 0 else page

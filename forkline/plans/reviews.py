@@ -27,6 +27,15 @@ FROM restaurants r LEFT JOIN (SELECT restaurant_id, COUNT(*) AS n FROM reviews G
 """
 
 
+# Monthly review activity per restaurant in plain SQL.
+REVIEW_ACTIVITY_SQL = """
+SELECT restaurant_id, CAST(date_trunc('month', created_at) AS DATE) AS month, COUNT(*) AS reviews,
+       CAST(((200 * SUM(rating) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DECIMAL(3,2)) AS average_rating,
+       COUNT(DISTINCT user_id) AS reviewers
+FROM reviews GROUP BY 1, 2
+"""
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
@@ -36,6 +45,11 @@ def restaurant_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.rating_stats(_t(spark, data_dir, "reviews"))
 
 
+def review_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, mean rating and distinct reviewers per restaurant and month, for ranking work."""
+    return rv.monthly_activity(_t(spark, data_dir, "reviews"))
+
+
 def review_page(
     spark: SparkSession, data_dir: str, restaurant_id: int | None = None, page: int = 1, page_size: int = 10
 ) -> DataFrame:
