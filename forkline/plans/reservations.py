@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forkline.operators import bookings as bk
 from forkline.operators import payments as pay
+from forkline.operators.search import filter_nearby, with_location
 from forkline.session import new_work_dir
 from forkline.sources.tables import read_table
 
@@ -118,6 +119,24 @@ def slots_for_party(spark: SparkSession, data_dir: str, day: str = "2026-05-01",
     return free.where(F.col("free") >= F.lit(party))
 
 
+def nearest_available_slots(
+    spark: SparkSession, data_dir: str, latitude: float = 38.7101, longitude: float = -9.1420,
+    radius_meters: float = 5000.0, day: str = "2026-05-01", party: int = 4, k: int = 10,
+) -> DataFrame:
+    """The ``k`` nearest restaurants within the radius that still seat ``party`` on ``day``, with those slots.
+
+    Restaurants are ranked by distance, then id, among those with at least one
+    fitting slot; every fitting slot of a ranked restaurant is listed.
+    """
+    near = filter_nearby(with_location(_restaurants(spark, data_dir)), latitude, longitude, radius_meters).select(
+        F.col("id").alias("restaurant_id"), "name", "distance_m")
+    fits = slots_for_party(spark, data_dir, day, party).join(near.select("restaurant_id"), "restaurant_id", "left_semi")
+    ranked = near.join(fits.select("restaurant_id").distinct(), "restaurant_id", "left_semi")
+    w = Window.orderBy(F.col("distance_m").asc(), F.col("restaurant_id").asc())
+    top = ranked.orderBy("distance_m", "restaurant_id").limit(k).withColumn("rank", F.row_number().over(w).cast("int"))
+    return top.join(fits, "restaurant_id").select("rank", "restaurant_id", "name", "distance_m", "slot_start", "free")
+
+
 def booking_payments_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment requests of admitted bookings, with the originating request's time and seq."""
     adm = admitted(spark, data_dir).where(F.col("status") == "ok")

@@ -267,3 +267,18 @@ def test_slots_for_party_are_free_slots_that_fit(spark, sf001):
             for r in res.slots_for_party(spark, sf001, "2026-05-01", 12).collect()}
     assert fits == {k: v for k, v in free.items() if v >= 12}
 
+
+def test_nearest_available_slots(spark, sf001):
+    from forkline.plans import search as search_jobs
+
+    near = {r["id"]: r["distance_m"] for r in search_jobs.search_nearby(spark, sf001, 38.7101, -9.142, 20000.0).collect()}
+    fits = {}
+    for r in res.slots_for_party(spark, sf001, "2026-05-01", 4).collect():
+        if r["restaurant_id"] in near:
+            fits.setdefault(r["restaurant_id"], set()).add((r["slot_start"], r["free"]))
+    order = sorted(fits, key=lambda i: (near[i], i))[:5]
+    got = {}
+    for r in res.nearest_available_slots(spark, sf001, 38.7101, -9.142, 20000.0, "2026-05-01", 4, 5).collect():
+        got.setdefault((r["rank"], r["restaurant_id"]), set()).add((r["slot_start"], r["free"]))
+    assert got == {(i + 1, rid): fits[rid] for i, rid in enumerate(order)}
+
