@@ -121,7 +121,8 @@ def _admit_step(capacity: int):
 
 def admit_sequential(scheduled: DataFrame, capacity: int = SLOT_CAPACITY) -> DataFrame:
     """Admission by one ordered fold per slot (a slot's rows stream through one task)."""
-    cand = scheduled.where(F.col("status") == "ok").select("request_id", "seq", "restaurant_id", "start", "user_id", "people_count")
+    cand = scheduled.where(F.col("status") == "ok").select(
+        "request_id", "seq", "restaurant_id", "start", "user_id", "people_count")
     folded = ordered_fold(cand, ["restaurant_id", "start"], ["seq"], _Slot, _admit_step(capacity), _ADMIT_SCHEMA)
     return folded.join(cand.select("request_id", "restaurant_id", "start"), "request_id")
 
@@ -179,7 +180,8 @@ def admit(scheduled: DataFrame, capacity: int = SLOT_CAPACITY, prefix_rows: int
             holders.withColumn("_held", F.lit(True)), [*slot_cols, "user_id"], "left")
         j = j.withColumn("_seats", F.coalesce("seats", F.lit(0)))
         settled = j.where(F.col("_held").isNotNull() | (F.col("_seats") + F.col("people_count") > capacity)).select(
-            "request_id", "seq", *slot_cols, F.when(F.col("_held").isNotNull(), "already_exists").otherwise("invalid").alias("status"))
+            "request_id", "seq", *slot_cols,
+            F.when(F.col("_held").isNotNull(), "already_exists").otherwise("invalid").alias("status"))
         feasible = j.where(F.col("_held").isNull() & (F.col("_seats") + F.col("people_count") <= capacity)).select(
             "request_id", "seq", *slot_cols, "user_id", "people_count").checkpoint(eager=True)
         settled_parts.append(settled.checkpoint(eager=True))
@@ -195,7 +197,8 @@ def admit(scheduled: DataFrame, capacity: int = SLOT_CAPACITY, prefix_rows: int
             F.lit(None).cast("long").alias("user_id"), F.col("seats").cast("int").alias("people_count"))
         events = state_rows.unionByName(prefix.select("request_id", "seq", *slot_cols, "user_id", "people_count"))
         decided = ordered_fold(events, slot_cols, ["seq"], _Slot, _prefix_step(capacity), _PREFIX_SCHEMA)
-        decided = decided.join(prefix.select("request_id", *slot_cols, "user_id", "people_count"), "request_id").checkpoint(eager=True)
+        decided = decided.join(prefix.select("request_id", *slot_cols, "user_id", "people_count"), "request_id")
+        decided = decided.checkpoint(eager=True)
         folded_parts.append(decided.select("request_id", "status", "seats_after", *slot_cols))
         admitted = decided.where(F.col("status") == "ok")
         seats = seats.unionByName(admitted.groupBy(*slot_cols).agg(F.sum("people_count").cast("long").alias("seats"))).groupBy(

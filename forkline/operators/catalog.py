@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.keys import source_key
-from forkline.functions.text import clean_id, clean_text, dedupe_ignore_case, name_key, parse_finite_double, split_tags, tag_pieces
+from forkline.functions.text import (
+    clean_id, clean_text, dedupe_ignore_case, name_key, parse_finite_double, split_tags, tag_pieces,
+)
 from forkline.functions.times import epoch_seconds_to_ntz, ntz_literal, seconds_to_hm, seconds_to_hms, with_hours_range
 from forkline.operators.ordering import dense_number, first_per_key, seq_bucket
 
@@ -98,7 +100,8 @@ def _with_day_ranges(raw_places: DataFrame) -> DataFrame:
 def opening_hours(raw_places: DataFrame) -> DataFrame:
     """First weekday whose range parses with open < close; otherwise 09:00:00-17:00:00."""
     days = _with_day_ranges(raw_places.select("seq", *[f"hours_{d}" for d in WEEKDAYS]))
-    good = [F.when(F.col(f"{d}_open") < F.col(f"{d}_close"), F.struct(F.col(f"{d}_open").alias("o"), F.col(f"{d}_close").alias("c")))
+    good = [F.when(F.col(f"{d}_open") < F.col(f"{d}_close"),
+                   F.struct(F.col(f"{d}_open").alias("o"), F.col(f"{d}_close").alias("c")))
             for d in WEEKDAYS]
     first = days.select("seq", F.coalesce(*good).alias("_first"))
     return first.select(

@@ -118,11 +118,14 @@ def authorize(requests: DataFrame, restaurants: DataFrame, categories: DataFrame
     status = (F.when(F.col("restaurant_id").isNull() | F.col("_owner").isNull(), "not_found")
               .when(F.col("user_id") != F.col("_owner"), "forbidden").otherwise("ok"))
     j = j.withColumn("auth", status)
-    return j.withColumn("auth_categories", F.when(F.col("auth") == "ok", F.coalesce("_cats", F.array().cast("array<string>")))).drop(
+    cats_ok = F.when(F.col("auth") == "ok", F.coalesce("_cats", F.array().cast("array<string>")))
+    return j.withColumn("auth_categories", cats_ok).drop(
         "_owner", "_cats")
 
 
-def create_restaurants(restaurants: DataFrame, categories: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def create_restaurants(
+    restaurants: DataFrame, categories: DataFrame, requests: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Creates in seq order; returns (outcomes, new restaurants, new category rows)."""
     creates = validate_creates(requests.where(F.col("kind") == "create"))
     taken = restaurants.select(F.lower("name").alias("_lname")).distinct().withColumn("_taken", F.lit(True))
@@ -144,7 +147,8 @@ def create_restaurants(restaurants: DataFrame, categories: DataFrame, requests:
         "media_url", F.col("max_slots").cast("int"), "owner_id", "owner_name", F.lit(0).cast("int").alias("sponsor_tier"),
     )
     new_restaurants = restaurants.select(*RESTAURANT_COLUMNS).unionByName(inserted)
-    new_cats = c.where(ok).select("id", "seq", F.posexplode(F.coalesce("categories", F.array().cast("array<string>"))).alias("pos", "category"))
+    listed = F.coalesce("categories", F.array().cast("array<string>"))
+    new_cats = c.where(ok).select("id", "seq", F.posexplode(listed).alias("pos", "category"))
     new_cats = new_cats.withColumn("category", strip_ws(F.col("category"))).where(F.col("category") != "")
     max_cat = categories.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_cats = dense_number(new_cats, ["seq", "pos"], seq_bucket("seq"), name="_cid")
@@ -171,7 +175,8 @@ def patch_restaurants(restaurants: DataFrame, requests: DataFrame, categories: D
     winners = u.where(contest).groupBy("_lname").agg(F.min_by("restaurant_id", "seq").alias("_winner"))
     u = u.join(winners, "_lname", "left")
     status = (F.when(F.col("_pre").isNotNull(), F.col("_pre"))
-              .when(F.col("_lname").isNotNull() & (F.col("_clash0") | (F.col("_winner") != F.col("restaurant_id"))), "already_exists")
+              .when(F.col("_lname").isNotNull()
+                    & (F.col("_clash0") | (F.col("_winner") != F.col("restaurant_id"))), "already_exists")
               .otherwise("ok"))
     u = u.withColumn("status", status)
     ok = u.where(F.col("status") == "ok")
@@ -232,7 +237,8 @@ def _dupes(df: DataFrame, tbl: str, key: str, cols: list[str]) -> DataFrame:
     for c in cols:
         nn = nn & F.col(c).isNotNull()
     hit = df.where(nn).join(counts, cols, "left_semi")
-    return hit.select(F.lit(tbl).alias("tbl"), F.col(key).cast("long").alias("row_key"), F.lit("unique:" + ",".join(cols)).alias("rule"))
+    return hit.select(F.lit(tbl).alias("tbl"), F.col(key).cast("long").alias("row_key"),
+                      F.lit("unique:" + ",".join(cols)).alias("rule"))
 
 
 _HMS_STRICT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"

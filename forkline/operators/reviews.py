@@ -119,9 +119,11 @@ def create_reviews(reviews: DataFrame, requests: DataFrame, restaurants: DataFra
     creates = validate_review_requests(requests.where(F.col("kind") == "create"))
     known = restaurants.select(F.col("id").alias("restaurant_id")).distinct()
     pairs = reviews.select("restaurant_id", "user_id").distinct().withColumn("_exists", F.lit(True))
-    c = creates.join(known.withColumn("_known", F.lit(True)), "restaurant_id", "left").join(pairs, ["restaurant_id", "user_id"], "left")
+    c = creates.join(known.withColumn("_known", F.lit(True)), "restaurant_id", "left")
+    c = c.join(pairs, ["restaurant_id", "user_id"], "left")
     cand = (F.col("status") == "ok") & F.col("_known").isNotNull() & F.col("_exists").isNull()
-    c = c.withColumn("_first", F.when(cand, F.row_number().over(Window.partitionBy("restaurant_id", "user_id", cand).orderBy("seq")) == 1))
+    first_in_pair = Window.partitionBy("restaurant_id", "user_id", cand).orderBy("seq")
+    c = c.withColumn("_first", F.when(cand, F.row_number().over(first_in_pair) == 1))
     status = (F.when(F.col("status") == "invalid", "invalid")
               .when(F.col("_known").isNull(), "not_found")
               .when(F.col("_exists").isNotNull() | ~F.coalesce(F.col("_first"), F.lit(False)), "already_exists")
@@ -258,7 +260,8 @@ def decide_review_log(reviews: DataFrame, requests: DataFrame, restaurants: Data
 
     initial = reviews.select(
         F.lit(None).cast("long").alias("request_id"), F.lit(-1).cast("long").alias("seq"), F.lit("initial").alias("kind"),
-        "restaurant_id", "user_id", "review_id", F.lit(None).cast("int").alias("rating"), F.lit(None).cast("string").alias("comment"))
+        "restaurant_id", "user_id", "review_id", F.lit(None).cast("int").alias("rating"),
+        F.lit(None).cast("string").alias("comment"))
     base = requests.select("request_id", "seq", "kind", "user_id", "requested_at")
 
     def run(provisional: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -352,8 +355,8 @@ def rating_changes(reviews: DataFrame, decided: DataFrame) -> DataFrame:
     deletes = ok.where(F.col("effect") == "delete").select("restaurant_id", (-F.col("_old")).cast("long").alias("d_sum"),
                                                           F.lit(-1).cast("long").alias("d_count"), "seq")
     updates = ok.where((F.col("effect") == "update") & F.col("new_rating").isNotNull()).select(
-        "restaurant_id", (F.col("new_rating") - F.col("_old")).cast("long").alias("d_sum"), F.lit(0).cast("long").alias("d_count"),
-        "seq")
+        "restaurant_id", (F.col("new_rating") - F.col("_old")).cast("long").alias("d_sum"),
+        F.lit(0).cast("long").alias("d_count"), "seq")
     creates = ok.where(F.col("effect") == "create").select("restaurant_id", F.col("new_rating").cast("long").alias("d_sum"),
                                                            F.lit(1).cast("long").alias("d_count"), "seq")
     return creates.unionByName(deletes).unionByName(updates)

@@ -146,7 +146,8 @@ def filter_nearby(docs: DataFrame, lat: float, lon: float, radius_m: float) -> D
 
     The box test on the plain coordinate columns is pushed to the scan first.
     """
-    near = docs.where(F.col("location").isNotNull() & bounding_box_predicate(F.col("latitude"), F.col("longitude"), lat, lon, radius_m))
+    box = bounding_box_predicate(F.col("latitude"), F.col("longitude"), lat, lon, radius_m)
+    near = docs.where(F.col("location").isNotNull() & box)
     near = near.withColumn("distance_m", haversine_m(F.lit(lat), F.lit(lon), F.col("location.lat"), F.col("location.lon")))
     return near.where(F.col("distance_m") <= F.lit(radius_m))
 
