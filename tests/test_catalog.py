@@ -129,3 +129,21 @@ def test_dense_number_by_time_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert [n for _, n in got] == list(range(1, 201))
+
+
+def test_seed_catalog_load_reconciles(spark, sf001, tmp_path):
+    from forkline.plans import seed
+
+    counts = {r["tbl"]: r["row_count"] for r in seed.seed_catalog_load(spark, sf001, str(tmp_path / "load")).collect()}
+    assert counts["app_user"] == seed.seed_app_users(spark, sf001).count() == counts["raw_users"]
+    assert counts["restaurants"] == seed.merged_catalog(spark, sf001).count()
+    assert counts["restaurant_categories"] == seed.seed_restaurant_categories(spark, sf001).count()
+    assert counts["review"] == seed.seed_reviews(spark, sf001).count()
+    assert counts["restaurants"] <= counts["raw_places"] + counts["raw_listings"]
+    assert counts["review"] <= counts["raw_reviews"]
+    cats = spark.read.parquet(str(tmp_path / "load" / "restaurant_categories"))
+    listed = {r["id"]: list(r["categories"]) for r in seed.merged_catalog(spark, sf001).select("id", "categories").collect()}
+    rebuilt = {}
+    for r in cats.orderBy("id").collect():
+        rebuilt.setdefault(r["restaurant_id"], []).append(r["category"])
+    assert rebuilt == {k: v for k, v in listed.items() if v}
