@@ -147,3 +147,25 @@ def test_seed_catalog_load_reconciles(spark, sf001, tmp_path):
     for r in cats.orderBy("id").collect():
         rebuilt.setdefault(r["restaurant_id"], []).append(r["category"])
     assert rebuilt == {k: v for k, v in listed.items() if v}
+
+
+def test_demo_bookings_and_welcome_outbox(spark, data_root):
+    import os
+
+    from forkline.plans import seed
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    users = [r["user_id"] for r in seed.seed_app_users(spark, data_dir).orderBy("seq").collect()]
+    catalog = [r["id"] for r in seed.merged_catalog(spark, data_dir).orderBy("position").collect()]
+    got = {r["id"]: r for r in seed.demo_bookings(spark, data_dir, n=50).collect()}
+    assert sorted(got) == list(range(1, 51))
+    for i in range(50):
+        r = got[i + 1]
+        start = dt.datetime(2026, 4, 1) + dt.timedelta(days=i % 120, hours=11 + i % 10, minutes=30 if i % 2 else 0)
+        assert (r["user_id"], r["restaurant_id"]) == (users[i % len(users)], catalog[(7 * i) % len(catalog)])
+        assert (r["time_start"], r["time_end"], r["people_count"]) == (start, start + dt.timedelta(minutes=90), 1 + i % 4)
+    outbox = seed.welcome_mail_outbox(spark, data_dir).collect()
+    assert len(outbox) == len(users)
+    for r in outbox:
+        ok = r["status"] == "ok"
+        assert ok == (r["subject"] is not None) == (r["body"] is not None)
