@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from forkline.operators import catalog as cat
@@ -169,3 +170,51 @@ def test_demo_bookings_and_welcome_outbox(spark, data_root):
     for r in outbox:
         ok = r["status"] == "ok"
         assert ok == (r["subject"] is not None) == (r["body"] is not None)
+
+
+def _strptime_seconds(token):
+    for fmt in ("%I:%M %p", "%I %p", "%H:%M", "%H"):
+        try:
+            t = dt.datetime.strptime(token, fmt)
+        except ValueError:
+            continue
+        return t.hour * 3600 + t.minute * 60
+    return None
+
+
+def _hm(s):
+    return None if s is None else f"{s // 3600:02d}:{s % 3600 // 60:02d}"
+
+
+def _python_range(value):
+    if value is None:
+        return None, None
+    v = " ".join(value.split())
+    if "--" not in v:
+        return None, None
+    left, right = v.split("--", 1)
+    return _strptime_seconds(left.strip().lower()), _strptime_seconds(right.strip().lower())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hours_match_strptime(spark, data_root, scale):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from forkline.operators.catalog import WEEKDAYS
+    from forkline.plans import seed
+
+    data_dir = os.path.join(data_root, scale)
+    raw = pq.read_table(os.path.join(data_dir, "raw_places.parquet")).to_pandas()
+    weekly = {r["seq"]: r for r in seed.place_weekly_hours(spark, data_dir).collect()}
+    opening = {r["seq"]: (r["opening_time"], r["closing_time"]) for r in seed.place_opening_hours(spark, data_dir).collect()}
+    for row in raw.itertuples():
+        first = None
+        for d in WEEKDAYS:
+            o, c = _python_range(getattr(row, f"hours_{d}"))
+            both = o is not None and c is not None
+            assert (weekly[row.seq][f"{d}_open"], weekly[row.seq][f"{d}_close"]) == ((_hm(o), _hm(c)) if both else (None, None))
+            if first is None and both and o < c:
+                first = (_hm(o) + ":00", _hm(c) + ":00")
+        assert opening[row.seq] == (first or ("09:00:00", "17:00:00"))
