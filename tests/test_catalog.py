@@ -218,3 +218,32 @@ def test_hours_match_strptime(spark, data_root, scale):
             if first is None and both and o < c:
                 first = (_hm(o) + ":00", _hm(c) + ":00")
         assert opening[row.seq] == (first or ("09:00:00", "17:00:00"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_review_cleaning_matches_python_float(spark, data_root, scale):
+    import math
+    import os
+
+    import pyarrow.parquet as pq
+
+    from forkline.plans import seed
+
+    data_dir = os.path.join(data_root, scale)
+    as_of = dt.datetime(2026, 7, 1)
+    raw = pq.read_table(os.path.join(data_dir, "raw_reviews.parquet")).to_pandas()
+    got = {r["seq"]: (r["rating"], r["created_at"], r["comment"])
+           for r in seed.clean_source_reviews(spark, data_dir, as_of).collect()}
+    for r in raw.itertuples():
+        try:
+            v = float((r.rating or "").strip())
+            rating = max(1, min(5, int(v))) if math.isfinite(v) else 3
+        except ValueError:
+            rating = 3
+        try:
+            v = float((r.unixReviewTime or "").strip())
+            created = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(v)) if math.isfinite(v) else as_of
+        except (ValueError, OverflowError):
+            created = as_of
+        comment = (r.reviewText or "").strip()[:100] or "No comment"
+        assert got[r.seq] == (rating, created, comment), r.seq
