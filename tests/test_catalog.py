@@ -247,3 +247,47 @@ def test_review_cleaning_matches_python_float(spark, data_root, scale):
             created = as_of
         comment = (r.reviewText or "").strip()[:100] or "No comment"
         assert got[r.seq] == (rating, created, comment), r.seq
+
+
+def _py_pieces(text):
+    import re
+
+    parts = re.split(r"\s*[;,|/]\s*|\s+-\s+", (text or "").strip())
+    return [p.strip()[:64] for p in parts if p.strip()[:64]]
+
+
+def _py_dedupe(pieces):
+    seen, out = set(), []
+    for p in pieces:
+        if p.lower() not in seen:
+            seen.add(p.lower())
+            out.append(p)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tag_splitting_matches_python(spark, data_root, scale):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from forkline.plans import seed
+
+    data_dir = os.path.join(data_root, scale)
+    listings = pq.read_table(os.path.join(data_dir, "raw_listings.parquet")).to_pandas()
+    got = {r["seq"]: list(r["categories"]) for r in seed.listing_categories(spark, data_dir).collect()}
+    for r in listings.itertuples():
+        pieces = []
+        for c in (r.top_tags, r.cuisines, r.meals, r.features):
+            pieces += _py_pieces(c)
+        assert got[r.seq] == _py_dedupe(pieces)[:10], r.seq
+    reviews = pq.read_table(os.path.join(data_dir, "raw_reviews.parquet")).to_pandas()
+    want = {}
+    for r in reviews.itertuples():
+        pid = (r.gPlusPlaceId or "").strip()
+        pid = pid[:-2] if pid.endswith(".0") and pid[:-2].isdigit() else pid
+        tags = _py_dedupe(_py_pieces(r.categories))
+        if pid and tags:
+            want.setdefault(pid, set()).update(tags)
+    got = {r["source_id"]: list(r["categories"]) for r in seed.place_review_categories(spark, data_dir).collect()}
+    assert got == {k: sorted(v) for k, v in want.items()}
