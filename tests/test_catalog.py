@@ -291,3 +291,35 @@ def test_tag_splitting_matches_python(spark, data_root, scale):
             want.setdefault(pid, set()).update(tags)
     got = {r["source_id"]: list(r["categories"]) for r in seed.place_review_categories(spark, data_dir).collect()}
     assert got == {k: sorted(v) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_place_cleaning_matches_python(spark, data_root, scale):
+    import math
+    import os
+
+    import pyarrow.parquet as pq
+
+    from forkline.plans import seed
+
+    def coord(v):
+        try:
+            x = float((v or "").strip())
+        except ValueError:
+            return None
+        return x if math.isfinite(x) else None
+
+    data_dir = os.path.join(data_root, scale)
+    raw = pq.read_table(os.path.join(data_dir, "raw_places.parquet")).to_pandas()
+    want = {}
+    for r in raw.itertuples():
+        name = (r.name or "").strip()
+        lat, lon = coord(r.latitude), coord(r.longitude)
+        if not name or lat is None or lon is None:
+            continue
+        name = name[:100]
+        parts = [(p or "").strip() for p in (r.address_line1, r.address_line2, r.address_line3)]
+        want[r.seq] = (name, " ".join(name.lower().split()), lat, lon, ", ".join(p for p in parts if p)[:100])
+    got = {r["seq"]: (r["name"], r["name_key"], r["latitude"], r["longitude"], r["address"])
+           for r in seed.clean_place_locations(spark, data_dir).collect()}
+    assert got == want
