@@ -323,3 +323,86 @@ def test_place_cleaning_matches_python(spark, data_root, scale):
     got = {r["seq"]: (r["name"], r["name_key"], r["latitude"], r["longitude"], r["address"])
            for r in seed.clean_place_locations(spark, data_dir).collect()}
     assert got == want
+
+
+def _py_clean_id(v):
+    v = (v or "").strip()
+    return v[:-2] if v.endswith(".0") and v[:-2].isdigit() else v
+
+
+def _py_key(source_id):
+    import hashlib
+
+    k = int.from_bytes(hashlib.sha256(source_id.encode()).digest()[:8], "big") & ((1 << 63) - 1)
+    return k or 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merged_catalog_matches_python_model(spark, data_root, scale):
+    import math
+    import os
+
+    import pyarrow.parquet as pq
+
+    from forkline.operators.catalog import WEEKDAYS
+    from forkline.plans import seed
+
+    def coord(v):
+        try:
+            x = float((v or "").strip())
+        except ValueError:
+            return None
+        return x if math.isfinite(x) else None
+
+    data_dir = os.path.join(data_root, scale)
+
+    def read(t):
+        return pq.read_table(os.path.join(data_dir, f"{t}.parquet")).to_pandas()
+
+    tags = {}
+    for r in read("raw_reviews").itertuples():
+        pid, t = _py_clean_id(r.gPlusPlaceId), _py_dedupe(_py_pieces(r.categories))
+        if pid and t:
+            tags.setdefault(pid, set()).update(t)
+    places = []
+    for r in read("raw_places").itertuples():
+        name, lat, lon = (r.name or "").strip(), coord(r.latitude), coord(r.longitude)
+        if not name or lat is None or lon is None:
+            continue
+        sid = _py_clean_id(r.gPlusPlaceId)
+        cats = sorted(tags.get(sid, set())) if sid else []
+        hours = ("09:00:00", "17:00:00")
+        for d in WEEKDAYS:
+            o, c = _python_range(getattr(r, f"hours_{d}"))
+            if o is not None and c is not None and o < c:
+                hours = (_hm(o) + ":00", _hm(c) + ":00")
+                break
+        parts = [(p or "").strip() for p in (r.address_line1, r.address_line2, r.address_line3)]
+        places.append((0 if cats else 1, r.seq, dict(name=name[:100], sid=sid, lat=lat, lon=lon, cats=cats, hours=hours,
+                                                      address=", ".join(p for p in parts if p)[:100], slots=50, tier=0)))
+    cands = [p[2] for p in sorted(places, key=lambda p: (p[0], p[1]))]
+    for r in read("raw_listings").sort_values("seq").itertuples():
+        name, lat, lon = (r.restaurant_name or "").strip(), coord(r.latitude), coord(r.longitude)
+        if not name or lat is None or lon is None:
+            continue
+        pieces = []
+        for c in (r.top_tags, r.cuisines, r.meals, r.features):
+            pieces += _py_pieces(c)
+        cands.append(dict(name=name[:100], sid="", lat=lat, lon=lon, cats=_py_dedupe(pieces)[:10],
+                          hours=("09:00:00", "17:00:00"), address=(r.address or "").strip()[:100], slots=15,
+                          tier=1 if (r.claimed or "").strip().lower() == "claimed" else 0))
+    seen, want, counter = set(), [], 0
+    for c in cands:
+        key = " ".join(c["name"].lower().split())
+        if key in seen:
+            continue
+        seen.add(key)
+        if c["sid"]:
+            rid = _py_key(c["sid"])
+        else:
+            counter += 1
+            rid = counter
+        want.append((len(want) + 1, rid, c["name"], c["lat"], c["lon"], c["address"], *c["hours"], "", c["slots"], 1,
+                     "admin", c["tier"], c["cats"]))
+    got = [tuple(r[:13]) + (list(r["categories"]),) for r in seed.merged_catalog(spark, data_dir).orderBy("position").collect()]
+    assert got == want
