@@ -406,3 +406,33 @@ def test_merged_catalog_matches_python_model(spark, data_root, scale):
                      "admin", c["tier"], c["cats"]))
     got = [tuple(r[:13]) + (list(r["categories"]),) for r in seed.merged_catalog(spark, data_dir).orderBy("position").collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("orphans", ["fallback", "drop"])
+def test_resolved_reviews_match_python_model(spark, sf001, orphans):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from forkline.plans import seed
+
+    catalog = seed.merged_catalog(spark, sf001).orderBy("position").select("id").collect()
+    survivors = {}
+    for r in seed._catalog(spark, sf001).select("source_id", "id").collect():
+        if r["source_id"]:
+            survivors[r["source_id"]] = r["id"]
+    users = seed.seed_app_users(spark, sf001).orderBy("seq").collect()
+    by_source = {u["source_id"]: u["user_id"] for u in users if u["source_id"]}
+    raw = pq.read_table(os.path.join(sf001, "raw_reviews.parquet")).to_pandas().sort_values("seq")
+    want = {}
+    for n, r in enumerate(raw.itertuples(), start=1):
+        rid = survivors.get(_py_clean_id(r.gPlusPlaceId))
+        uid = by_source.get(_py_clean_id(r.gPlusUserId))
+        if orphans == "fallback":
+            rid = rid if rid is not None else catalog[(n - 1) % len(catalog)]["id"]
+            uid = uid if uid is not None else users[(n - 1) % len(users)]["user_id"]
+        if rid is not None and uid is not None:
+            want[r.seq] = (rid, uid)
+    got = {r["seq"]: (r["restaurant_id"], r["user_id"])
+           for r in seed.resolved_source_reviews(spark, sf001, orphans).collect()}
+    assert got == want
