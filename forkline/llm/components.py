@@ -1,0 +1,30 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forkline.llm.tables import written
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of the links (columns ``a`` and ``b``).
+
+    Links are rewired in turns: each node passes its larger neighbours, then its smaller ones, to the smallest node
+    it knows, until every node hangs directly on the smallest one of its component. The number of turns grows with
+    the logarithm of the longest path, and a node with very many links is only aggregated and joined, never collected.
+    """
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, before = written(edges, "components"), None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()) != before:
+        before = now
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        edges = written(edges, "components")
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        down = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = written(down.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "components")
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
