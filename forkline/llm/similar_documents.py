@@ -8,8 +8,9 @@ Jaccard distance is a metric, so pivots can divide the documents into regions th
    document has come first and cost nothing, which leaves most documents without a region.
 2. Each region gets one of its documents as centre, and everything in it is compared with the centre. Documents
    already connected need no further comparison.
-3. In a region that is still divided, every document outside its largest connected part is compared with the rest
-   of the region, as far as the triangle inequality over both distances from the centre allows a link.
+3. Regions that are still divided are joined again, those around the same connected part together. Every document
+   outside that part is compared with the others, as far as the triangle inequality over the distances of both from
+   a common pivot allows a link.
 
 Documents with equal shingles are one class throughout, and no step lists the pairs within a region.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.llm.components import components
@@ -31,7 +32,7 @@ from forkline.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Least share of common shingles between linked documents, in hundredths.
 SIMILARITY = 75
-#: Documents compared in one task of step 3, besides those outside the largest part.
+#: Documents compared in one task of step 3, besides those outside the connected part.
 BLOCK = 1000
 #: Texts packed together before the first shuffle.
 TEXTS = 2000
@@ -166,8 +167,13 @@ def _regions(classes: DataFrame) -> DataFrame:
     return each.join(found, "shingle").select(F.xxhash64("n", "sum").alias("region"), "name").distinct()
 
 
-def _overlap(a: str, b: str) -> Column:
-    return F.size(F.array_intersect(f"{a}.shared", f"{b}.shared"))
+def _compare_with_centres(members: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+    """Links of classes with the centre of one of their regions, as ``a`` and ``b``."""
+    pairs = members.where("name <> centre").select("name", "centre").distinct()
+    one, two = (classes.select(F.col("name").alias(c), F.struct("size", "shared").alias(f"{c}_set")) for c in ("name", "centre"))
+    compared = pairs.join(one, "name").join(two, "centre").withColumn("both", F.size(F.array_intersect("name_set.shared", "centre_set.shared")))
+    union = F.col("name_set.size") + F.col("centre_set.size") - F.col("both")
+    return compared.where(100 * F.col("both") >= similarity * union).select(F.col("name").alias("a"), F.col("centre").alias("b"))
 
 
 def _compare_blocks(rows: DataFrame, similarity: int) -> DataFrame:
@@ -175,50 +181,45 @@ def _compare_blocks(rows: DataFrame, similarity: int) -> DataFrame:
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["outsider", "name"], ascending=[False, True], ignore_index=True)
-        names, parts, sizes, far = (block[c].to_numpy() for c in ("name", "component", "size", "distance"))
-        lengths = block["shared"].map(len).to_numpy()
-        flat, owner = np.concatenate(block["shared"].to_list()), np.repeat(np.arange(len(block)), lengths)
-        first, links = block["block"].iloc[0] == 0, []
-        outsiders = int(block["outsider"].sum())
+        names, parts, sizes = (block[c].to_numpy().copy() for c in ("name", "component", "size"))
+        flat, owner = np.concatenate(block["shared"].to_list()), np.repeat(np.arange(len(block)), block["shared"].map(len))
+        first, outsiders, links = block["block"].iloc[0] == 0, int(block["outsider"].sum()), []
+
+        def likeness(k: int, others: np.ndarray) -> np.ndarray:
+            own = others[owner]
+            both = np.bincount(owner[own][np.isin(flat[own], block["shared"][k])], minlength=len(block))
+            return both / (sizes + sizes[k] - both)
+
+        far = 1 - likeness(len(block) - 1, np.ones(len(block), bool))
         for k in range(outsiders):
             near = (np.abs(far - far[k]) <= 1 - similarity / 100 + 1e-9) & (parts != parts[k])
             near[: k + 1 if first else outsiders] = False
-            if not near.any():
-                continue
-            both = np.bincount(owner[np.isin(flat, block["shared"][k])], minlength=len(block))
-            linked = near & (100 * both >= similarity * (sizes + sizes[k] - both))
-            for other in np.unique(parts[linked]):
-                links.append((names[k], names[linked & (parts == other)][0]))
+            linked = near & (likeness(k, near) >= similarity / 100 - 1e-12) if near.any() else near
+            for part in np.unique(parts[linked]):
+                links.append((names[k], names[linked & (parts == part)][0]))
+                parts[parts == part] = parts[k]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return rows.groupBy("region", "block").applyInPandas(compare, "a long, b long")
+    return rows.groupBy("largest", "block").applyInPandas(compare, "a long, b long")
 
 
 def _links(classes: DataFrame, similarity: int) -> DataFrame:
     """Links between classes that connect all classes which exact comparison would connect."""
     regions = written(_regions(classes), "similar-regions")
-    centres = regions.groupBy("region").agg(F.min_by("name", F.xxhash64("name")).alias("centre"))
-    members = regions.join(centres, "region")
-    pairs = members.where("name <> centre").select("name", "centre").distinct()
-    one, two = (classes.select(F.col("name").alias(c), F.struct("size", "shared").alias(f"{c}_set")) for c in ("name", "centre"))
-    both = _overlap("name_set", "centre_set")
-    compared = pairs.join(one, "name").join(two, "centre").withColumn("both", both)
-    union = F.col("name_set.size") + F.col("centre_set.size") - F.col("both")
-    compared = written(compared.select("name", "centre", (1 - F.col("both") / union).alias("distance"), (100 * F.col("both") >= similarity * union).alias("linked")), "similar-pairs")
-    links = compared.where("linked").select(F.col("name").alias("a"), F.col("centre").alias("b"))
-
-    joined = components(links)
-    members = members.join(joined.withColumnRenamed("node", "name"), "name", "left")
-    members = members.withColumn("component", F.coalesce("component", "name"))
-    parts = members.groupBy("region", "component").agg(F.count("*").alias("n"))
-    parts = parts.groupBy("region").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("n"), F.count("*").alias("parts"))
-    left = members.join(parts.where("parts > 1"), "region").join(compared.select("name", "centre", "distance"), ["name", "centre"], "left")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    outsider = F.col("component") != F.col("largest")
-    block = F.when(outsider, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("name"), blocks).cast("int")))
-    left = left.select("region", "name", "component", outsider.alias("outsider"), F.coalesce("distance", F.lit(0.0)).alias("distance"), F.explode(block).alias("block"))
-    more = _compare_blocks(left.join(classes.select("name", "size", "shared"), "name"), similarity)
-    return links.unionByName(more)
+    members = regions.join(regions.groupBy("region").agg(F.min_by("name", F.xxhash64("name")).alias("centre")), "region")
+    links = components(_compare_with_centres(members, classes, similarity))
+    # The centre has been compared with everything in its region.
+    members = members.where("name <> centre").join(links.withColumnRenamed("node", "name"), "name", "left")
+    members = members.select("region", "name", F.coalesce("component", "name").alias("component"))
+    parts = members.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region")
+    parts = parts.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+    left = members.join(parts.where("parts > 1"), "region").select("largest", "name", "component").distinct()
+    left = written(left.withColumn("outsider", F.col("component") != F.col("largest")), "similar-regions")
+    blocks = left.groupBy("largest").agg(F.ceil(F.count_if(~F.col("outsider")) / BLOCK).cast("int").alias("blocks"))
+    block = F.when(F.col("outsider"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("name"), "blocks").cast("int")))
+    left = left.join(blocks, "largest").withColumn("block", F.explode(block)).join(classes.select("name", "size", "shared"), "name")
+    edges = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return edges.unionByName(_compare_blocks(left, similarity))
 
 
 def similar_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
