@@ -35,6 +35,7 @@ TEXTS = 200
 @cache
 def _encoder(tokenizer_file: str) -> WordTable:
     """Ids of words by a tokenizer that drops white space and never joins what stands on both sides of it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     return WordTable(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
