@@ -127,99 +127,32 @@ def admit_sequential(scheduled: DataFrame, capacity: int = SLOT_CAPACITY) -> Dat
     return folded.join(cand.select("request_id", "restaurant_id", "start"), "request_id")
 
 
-_PREFIX_SCHEMA = StructType([
-    StructField("request_id", LongType()),
-    StructField("status", StringType()),
-    StructField("seats_after", IntegerType()),
-])
-
-
-def _prefix_step(capacity: int):
-    def step(slot: _Slot, row: dict) -> dict | None:
-        if row["request_id"] is None:
-            slot.seats = int(row["people_count"])
-            return None
-        user, party = int(row["user_id"]), int(row["people_count"])
-        if user in slot.by_user:
-            status = "already_exists"
-        elif slot.seats + party > capacity:
-            status = "invalid"
-        else:
-            status = "ok"
-            slot.seats += party
-            slot.by_user[user] = 1
-        return {"request_id": int(row["request_id"]), "status": status, "seats_after": slot.seats}
-    return step
-
-
-def admit(scheduled: DataFrame, capacity: int = SLOT_CAPACITY, prefix_rows: int = 512) -> DataFrame:
+def admit(scheduled: DataFrame, capacity: int = SLOT_CAPACITY) -> DataFrame:
     """Admission of ok-scheduled book requests per slot in seq order (no cancellations).
 
-    A slot only fills: seats never go down and holders are never released. So a
-    request whose user already holds the slot, or whose party no longer fits,
-    is rejected whatever happens later, and is settled by joins against the
-    current slot state. Only the first ``prefix_rows`` still-feasible requests of
-    each slot are folded in order per round (a group-limited window, reduced
-    map-side before the shuffle); the first feasible request of a slot is always
-    admitted, so a slot needs at most ``capacity`` rounds, and a slot holding a
-    large share of all requests never sends more than ``prefix_rows`` of them to
-    one task. Each round is checkpointed to shared storage.
+    A slot only fills, so once a party of some size does not fit, none of that size fits later. An admitted request
+    is therefore its user's first of that size in the slot, and fewer than ``capacity`` other users asked for that
+    size before it. Only these candidates are folded in order, a bounded number per slot; every other request is
+    rejected and labelled from the admitted ones before it, however many requests a slot gets.
 
     Columns: request_id, status, seats_after, restaurant_id, start.
     """
-    spark = scheduled.sparkSession
-    cand = scheduled.where(F.col("status") == "ok").select(
-        "request_id", "seq", "restaurant_id", "start", "user_id", "people_count").checkpoint(eager=True)
-    slot_cols = ["restaurant_id", "start"]
-    undecided = cand
-    seats = spark.createDataFrame([], "restaurant_id long, start timestamp_ntz, seats long")
-    holders = spark.createDataFrame([], "restaurant_id long, start timestamp_ntz, user_id long")
-    folded_parts, settled_parts = [], []
-    while True:
-        j = undecided.join(seats, slot_cols, "left").join(
-            holders.withColumn("_held", F.lit(True)), [*slot_cols, "user_id"], "left")
-        j = j.withColumn("_seats", F.coalesce("seats", F.lit(0)))
-        settled = j.where(F.col("_held").isNotNull() | (F.col("_seats") + F.col("people_count") > capacity)).select(
-            "request_id", "seq", *slot_cols,
-            F.when(F.col("_held").isNotNull(), "already_exists").otherwise("invalid").alias("status"))
-        feasible = j.where(F.col("_held").isNull() & (F.col("_seats") + F.col("people_count") <= capacity)).select(
-            "request_id", "seq", *slot_cols, "user_id", "people_count").checkpoint(eager=True)
-        settled_parts.append(settled.checkpoint(eager=True))
-        # row_number filtered by a literal bound is planned as a WindowGroupLimit,
-        # which keeps at most prefix_rows rows per slot in each task before the shuffle.
-        w = Window.partitionBy(*slot_cols).orderBy("seq")
-        prefix = feasible.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= prefix_rows).drop(
-            "_rn").checkpoint(eager=True)
-        if prefix.isEmpty():
-            break
-        state_rows = seats.join(prefix.select(*slot_cols).distinct(), slot_cols, "left_semi").select(
-            F.lit(None).cast("long").alias("request_id"), F.lit(-1).cast("long").alias("seq"), *slot_cols,
-            F.lit(None).cast("long").alias("user_id"), F.col("seats").cast("int").alias("people_count"))
-        events = state_rows.unionByName(prefix.select("request_id", "seq", *slot_cols, "user_id", "people_count"))
-        decided = ordered_fold(events, slot_cols, ["seq"], _Slot, _prefix_step(capacity), _PREFIX_SCHEMA)
-        decided = decided.join(prefix.select("request_id", *slot_cols, "user_id", "people_count"), "request_id")
-        decided = decided.checkpoint(eager=True)
-        folded_parts.append(decided.select("request_id", "status", "seats_after", *slot_cols))
-        admitted = decided.where(F.col("status") == "ok")
-        seats = seats.unionByName(admitted.groupBy(*slot_cols).agg(F.sum("people_count").cast("long").alias("seats"))).groupBy(
-            *slot_cols).agg(F.sum("seats").alias("seats")).checkpoint(eager=True)
-        holders = holders.unionByName(admitted.select(*slot_cols, "user_id")).checkpoint(eager=True)
-        undecided = feasible.join(prefix.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
-    folded = folded_parts[0] if folded_parts else spark.createDataFrame(
-        [], "request_id long, status string, seats_after int, restaurant_id long, start timestamp_ntz")
-    for part in folded_parts[1:]:
-        folded = folded.unionByName(part)
-    # Seats after a settled request: the admitted seats of its slot with a lower seq.
-    steps = folded.where(F.col("status") == "ok").join(cand.select("request_id", "seq", "people_count"), "request_id")
-    steps = steps.groupBy(*slot_cols).agg(F.array_sort(F.collect_list(F.struct("seq", "people_count"))).alias("_adm"))
-    settled = settled_parts[0]
-    for part in settled_parts[1:]:
-        settled = settled.unionByName(part)
-    settled = settled.join(steps, slot_cols, "left").withColumn("seats_after", F.aggregate(
-        F.filter(F.coalesce("_adm", F.array().cast("array<struct<seq:bigint,people_count:int>>")),
-                 lambda a: a["seq"] < F.col("seq")),
-        F.lit(0), lambda acc, a: acc + a["people_count"]).cast("int"))
-    return folded.unionByName(settled.select("request_id", "status", "seats_after", *slot_cols))
+    slot = ["restaurant_id", "start"]
+    asked = scheduled.where(F.col("status") == "ok").select("request_id", "seq", *slot, "user_id", "people_count")
+    first = asked.groupBy(*slot, "people_count", "user_id").agg(F.min(F.struct("seq", "request_id")).alias("_first"))
+    first = first.select("_first.*", *slot, "people_count", "user_id")
+    among = Window.partitionBy(*slot, "people_count").orderBy("seq")
+    candidates = first.withColumn("_rank", F.row_number().over(among)).where(F.col("_rank") <= capacity).drop("_rank")
+    folded = ordered_fold(candidates, slot, ["seq"], _Slot, _admit_step(capacity), _ADMIT_SCHEMA)
+    admitted = folded.where(F.col("status") == "ok").select("request_id").join(candidates, "request_id")
+    holders = admitted.groupBy(*slot).agg(F.collect_list(F.struct("seq", "people_count", "user_id")).alias("_holders"))
+    before = F.filter(F.coalesce("_holders", F.array()), lambda h: h["seq"] <= F.col("seq"))
+    own = F.filter("_before", lambda h: h["user_id"] == F.col("user_id"))
+    status = (F.when(F.exists("_own", lambda h: h["seq"] == F.col("seq")), "ok")
+              .when(F.size("_own") > 0, "already_exists").otherwise("invalid"))
+    seats = F.aggregate("_before", F.lit(0), lambda total, h: total + h["people_count"].cast("int"))
+    told = asked.join(holders, slot, "left").withColumn("_before", before).withColumn("_own", own)
+    return told.select("request_id", status.alias("status"), seats.alias("seats_after"), *slot)
 
 
 _LOG_SCHEMA = StructType([

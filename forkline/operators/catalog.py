@@ -17,6 +17,7 @@ from forkline.functions.text import (
 )
 from forkline.functions.times import epoch_seconds_to_ntz, ntz_literal, seconds_to_hm, seconds_to_hms, with_hours_range
 from forkline.operators.ordering import dense_number, first_per_key, seq_bucket
+from forkline.session import shared_dir
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 DEFAULT_OPEN = "09:00:00"
@@ -159,11 +160,9 @@ CATALOG_COLUMNS = [
 ]
 
 
-def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: DataFrame,
-                  cap: int | None = None) -> DataFrame:
+def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """Union of prioritised places and listings; first candidate per name key survives.
 
-    ``cap`` keeps only the first survivors by position (None keeps all).
     Columns: CATALOG_COLUMNS plus source_id (the place id, '' for listings).
     """
     clean = clean_places(raw_places)
@@ -205,6 +204,7 @@ def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: D
         )
     )
     survivors = first_per_key(places.unionByName(listings), ["name_key"], ["src", "ord"])
+    shared_dir(raw_places.sparkSession)
     # Survivors are numbered twice (position, then the counter of keyless rows);
     # a reliable checkpoint keeps both numberings from re-running the merge.
     survivors = survivors.withColumn("_key", source_key(F.col("source_id"))).checkpoint(eager=False)
@@ -212,8 +212,6 @@ def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: D
     keyless = dense_number(
         survivors.where(F.col("_key").isNull()).select("src", "ord"), ["src", "ord"],
         F.struct(F.col("src"), seq_bucket("ord")), name="_counter")
-    if cap is not None:
-        keyed = keyed.where(F.col("position") <= cap)
     out = keyed.join(keyless, ["src", "ord"], "left").withColumn("id", F.coalesce("_key", "_counter"))
     return out.select(
         "position", "id", "name", "latitude", "longitude", "address", "opening_time", "closing_time",

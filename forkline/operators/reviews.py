@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from forkline.functions.numbers import mean_hundredths
 from forkline.functions.text import strip_ws
 from forkline.operators.ordering import dense_number, opt_int, ordered_fold, seq_bucket
+from forkline.session import shared_dir
 
 DEFAULT_REVIEW_PAGE = 10
 MAX_REVIEW_PAGE = 100
@@ -222,8 +223,7 @@ def _pair_step(state: _PairState, row: dict) -> dict | None:
             "new_comment": row["comment"], "effect": "update"}
 
 
-def decide_review_log(reviews: DataFrame, requests: DataFrame, restaurants: DataFrame,
-                      max_passes: int = 4) -> tuple[DataFrame, DataFrame]:
+def decide_review_log(reviews: DataFrame, requests: DataFrame, restaurants: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide creates, edits and deletes in seq order; returns (folded outcomes, fixed outcomes).
 
     Edits and deletes address reviews by id, so each request is routed to the
@@ -233,7 +233,7 @@ def decide_review_log(reviews: DataFrame, requests: DataFrame, restaurants: Data
     maximum in seq order of accepted creates. Edits naming a review created in
     the same log are routed through the ids of the previous pass, and the fold
     is repeated until those ids no longer change (one pass when no request names
-    a new id). Folded rows carry seq, kind, restaurant_id, user_id, requested_at,
+    a new id). Each pass settles at least the next create in seq order, so this ends. Folded rows carry seq, kind, restaurant_id, user_id, requested_at,
     review_id, new_rating, new_comment and effect ('create', 'update', 'delete'
     or null).
     """
@@ -293,7 +293,8 @@ def decide_review_log(reviews: DataFrame, requests: DataFrame, restaurants: Data
     names_new = pending.where((F.col("review_id") > max_id) & (F.col("review_id") <= max_id + F.lit(n_creates))).limit(1).count()
     decided, ids = run(None)
     if names_new:
-        for _ in range(max_passes):
+        shared_dir(requests.sparkSession)
+        while True:
             ids = ids.checkpoint(eager=True)
             decided, new_ids = run(ids)
             new_ids = new_ids.checkpoint(eager=True)
@@ -316,6 +317,7 @@ def apply_review_log(reviews: DataFrame, requests: DataFrame, restaurants: DataF
     """Apply the review request log in seq order; returns (outcomes, new review table)."""
     decided, fixed = decide_review_log(reviews, requests, restaurants)
     # The decided log feeds four outputs; checkpointing it runs the fold once.
+    shared_dir(requests.sparkSession)
     decided = decided.checkpoint(eager=True)
     outcomes = decided.select("request_id", "kind", "status", "review_id").unionByName(fixed)
     inserted = decided.where(F.col("effect") == "create").select(

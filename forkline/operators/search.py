@@ -25,7 +25,7 @@ MAX_PAGE_SIZE = 100
 
 # A token is a run of Unicode letters, marks, digits or underscores; an
 # apostrophe (ASCII or U+2019) between two such characters stays inside it.
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+(?:['\x{2019}][\p{L}\p{M}\p{N}_]+)*"
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}_]+(?:['\x{2019}][\p{L}\p{M}\p{Nd}_]+)*"
 
 
 def ordered_categories(categories: DataFrame) -> DataFrame:

@@ -48,14 +48,13 @@ def read_exact_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_EXACT_READ).option("inferSchema", "false").csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str, columns: Sequence[str], rows: int | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a source CSV by header name as strings, with ``seq`` = 1-based record order.
 
     Multi-line records make a file unsplittable, so the order is file name, then
     the position within the file; ``seq`` is numbered densely in that order.
     An empty field and a column missing from the header read as null (the
-    cleaners treat null as empty text). ``rows`` keeps only the
-    first records (the sample a seed run may ask for); None reads everything.
+    cleaners treat null as empty text).
     """
     raw = spark.read.options(**_EXACT_READ).csv(path)
     present = set(raw.columns)
@@ -66,8 +65,6 @@ def scan_csv(spark: SparkSession, path: str, columns: Sequence[str], rows: int |
         *cols,
     )
     numbered = dense_number(staged, ["_file", "_pos"], F.col("_file"), name="seq")
-    if rows is not None:
-        numbered = numbered.where(F.col("seq") <= rows)
     return numbered.select("seq", *columns)
 
 

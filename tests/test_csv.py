@@ -12,7 +12,6 @@ def test_scan_csv_numbers_records_in_file_order(spark, tmp_path):
     df = scan_csv(spark, str(path), ["userName", "gPlusUserId", "missing"])
     rows = [(r["seq"], r["userName"], r["gPlusUserId"], r["missing"]) for r in df.orderBy("seq").collect()]
     assert rows == [(1, "  Ana ", "1.0", None), (2, "Bo\nB", "2", None), (3, None, None, None), (4, "Cé", "3", None)]
-    assert [r["seq"] for r in scan_csv(spark, str(path), ["userName"], rows=2).collect()] == [1, 2]
 
 
 def test_export_round_trip(spark, tmp_path):

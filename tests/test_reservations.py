@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -199,13 +200,27 @@ def sequential_admission(data_dir):
     return out
 
 
-def test_admission_rounds_match_sequential_model(spark, data_root):
+def test_admission_matches_sequential_model(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
-    expected = sequential_admission(data_dir)
-    sched = res.scheduled_books(spark, data_dir)
-    for prefix in (8, 512):
-        got = {r["request_id"]: (r["status"], r["seats_after"]) for r in bk.admit(sched, prefix_rows=prefix).collect()}
-        assert got == expected
+    got = {r["request_id"]: (r["status"], r["seats_after"]) for r in bk.admit(res.scheduled_books(spark, data_dir)).collect()}
+    assert got == sequential_admission(data_dir)
+
+
+def test_admission_of_random_small_slots(spark):
+    rng = random.Random(6)
+    start = dt.datetime(2026, 3, 2, 12)
+    rows = [(i, i, rng.randint(1, 40), start, rng.randint(1, 6), rng.randint(1, 5), "ok") for i in range(900)]
+    df = spark.createDataFrame(
+        rows, "request_id long, seq long, restaurant_id long, start timestamp_ntz, user_id long, people_count int, status string")
+    expected, seats, users = {}, {}, set()
+    for rid, _, slot, _, user, party, _ in rows:
+        taken = seats.get(slot, 0)
+        status = "already_exists" if (slot, user) in users else "invalid" if taken + party > 7 else "ok"
+        if status == "ok":
+            users.add((slot, user))
+            seats[slot] = taken = taken + party
+        expected[rid] = (status, taken)
+    assert {r["request_id"]: (r["status"], r["seats_after"]) for r in bk.admit(df, capacity=7).collect()} == expected
 
 
 def _admitted_with_slots(data_dir):

@@ -174,3 +174,17 @@ def test_similar_restaurants_large_sets(spark):
         for a in sets:
             cands = sorted((-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in sets if b != a and sets[a] & sets[b])
             assert sorted(got.get(a, [])) == [(i + 1, b, round(-s, 9)) for i, (s, b) in enumerate(cands[:k])]
+
+
+def test_batch_search_far_pages_and_dotted_capitals(spark):
+    restaurants = spark.createDataFrame(
+        [(1, "İzmir Kebap", 1.0, 1.0, "a", None, 5, 1, "admin", 0)],
+        "id long, name string, latitude double, longitude double, address string, media_url string, max_slots int, "
+        "owner_id long, owner_name string, sponsor_tier int")
+    docs = srch.search_documents(restaurants, spark.createDataFrame([], "id long, restaurant_id long, category string"))
+    fields = "request_id long, page int, page_size int, category string, name_prefix string, full_name string, latitude double, longitude double, radius_meters double"
+    requests = spark.createDataFrame(
+        [(1, 1, 10, None, "i", None, None, None, None), (2, 50_000_000, 100, None, "i", None, None, None, None)], fields)
+    pages, totals = search_batch.answer(requests, docs)
+    assert [(r["request_id"], r["id"]) for r in pages.collect()] == [(1, 1)]
+    assert {r["request_id"]: r["total"] for r in totals.collect()} == {1: 1, 2: 1}

@@ -305,3 +305,15 @@ def test_rating_changes_follow_same_log_edits(spark):
     decided, _ = rv.decide_review_log(reviews, reqs, restaurants)
     changes = sorted((r["seq"], r["d_sum"], r["d_count"]) for r in rv.rating_changes(reviews, decided).collect())
     assert changes == [(1, 2, 1), (2, 2, 0), (3, 2, 0), (4, -4, -1)]
+
+
+def test_review_log_settles_long_chains_of_new_reviews(spark):
+    t0 = dt.datetime(2026, 3, 1)
+    reviews = spark.createDataFrame([], "review_id long, restaurant_id long, user_id long, comment string, rating int, created_at timestamp_ntz")
+    reqs = []
+    for k in range(8):
+        reqs += [(2 * k, 2 * k, t0, "create", None, 10, 5, 3, "x"), (2 * k + 1, 2 * k + 1, t0, "delete", k + 1, 10, 5, None, None)]
+    reqs = spark.createDataFrame(reqs, "request_id long, seq long, requested_at timestamp_ntz, kind string, review_id long, "
+                                       "restaurant_id long, user_id long, rating int, comment string")
+    outcomes, _ = rv.apply_review_log(reviews, reqs, spark.createDataFrame([(10,)], "id long"))
+    assert {r["request_id"]: (r["status"], r["review_id"]) for r in outcomes.collect()} == {i: ("ok", i // 2 + 1) for i in range(16)}
