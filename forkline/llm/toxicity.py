@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from forkline.sources.tables import read_table
 
 #: Texts the classifier is fitted on, drawn by a hash of their content, half of them labelled toxic where there are enough.
-SAMPLE = 8000
+SAMPLE = 4000
 #: Common terms of abuse. Terms that a corpus uses besides are learned from its labels.
 INSULTS = frozenset(
     "bastard bitch clown creep disgusting dumb fool freak garbage idiot imbecile jerk loser moron pathetic pig retard "
