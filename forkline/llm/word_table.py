@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from itertools import chain
 
 #: Words that one Python worker remembers; the table is emptied when it is full.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 500_000
 
 
 class WordTable:
