@@ -113,7 +113,10 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, policy: str = "v2") -> DataFrame:
     """The documents that pass the policy, with their columns unchanged."""
-    return rule_ledger(docs.select(F.struct("*").alias("_doc"), "text")).where(passes(policy)).select("_doc.*")
+    ledger = rule_ledger(docs.select(F.struct("*").alias("_doc"), "text"))
+    # A plain filter would be pushed below the measurements and repeat each of them inside itself.
+    kept = ledger.select(F.explode_outer(F.when(passes(policy), F.array("_doc"))).alias("_doc"))
+    return kept.where(F.col("_doc").isNotNull()).select("_doc.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
