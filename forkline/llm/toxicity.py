@@ -111,7 +111,8 @@ def fit(texts: Iterable[str | None], labels: np.ndarray) -> dict[str, float]:
     Without any text the terms in ``INSULTS`` decide, two of which make a text toxic.
     """
     raw = [(t or "").lower() for t in texts]
-    own = [features(t) for t in raw]
+    shared: dict[str, str] = {}  # one copy of each feature in memory
+    own = [{shared.setdefault(f, f) for f in features(t)} for t in raw]
     if not own:
         return {"": -4.0} | dict.fromkeys(INSULTS, 3.0)
     known = ~np.isnan(labels)
