@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -21,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from forkline.llm.tables import written
 from forkline.llm.word_table import WordTable
@@ -30,15 +32,57 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Texts handled at once, which bounds the memory of a worker.
 TEXTS = 200
+#: A run of Latin letters and the marks after it.
+LETTERS_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?%&#*$]*)")
+#: Control characters that Python takes for white space and tokenizers don't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+
+
+class WordEncoder:
+    """Ids of texts by a tokenizer that drops white space and never joins what stands on both sides of it.
+
+    Most new words are a known run of letters in another case or before another punctuation mark. If the tokenizer
+    ignores case, keeps letters and marks apart and marks the ends of words, both parts are looked up on their own.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.closing = np.array([bool(end) and (p or "").endswith(end) for p in pieces])
+        self.parts = WordTable(self._part_ids)
+        probe = ["Stra\u00dfe.,", "\u00c9COLE!!", "it;", "A", "don#*", "queasuemi\u00f1?", "x<y"]
+        self.words = WordTable(self._join if end and self._join(probe) == list(self._ids(probe)) else self._ids)
+
+    def _ids(self, words: list[str]) -> Iterator[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return (array("i", e.ids).tobytes() for e in encoded)
+
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts that the tokenizer would neither change nor divide, found in one call."""
+        ids = np.array(self.bare.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids, np.int32)
+        ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+        joined = ids.tobytes()
+        return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _join(self, words: list[str]) -> list[bytes]:
+        found = list(map(LETTERS_AND_MARKS.fullmatch, words))
+        known = iter(self.parts.encode([[m[1].lower(), m[2]] if m[2] else [m[1].lower()] for m in found if m]))
+        others = iter(self._ids([w for w, m in zip(words, found, strict=True) if not m]))
+        return [next(known if m else others) for m in found]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as 32-bit integers; a null text has none."""
+        return self.words.encode([(re.split("[ \\n]+", t) if SEPARATORS.search(t) else t.split()) if t else [] for t in texts])
 
 
 @cache
-def _encoder(tokenizer_file: str) -> WordTable:
-    """Ids of words by a tokenizer that drops white space and never joins what stands on both sides of it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return WordTable(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    return WordEncoder(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -53,9 +97,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
                 part = batch.iloc[at : at + TEXTS]
-                words = [re.split("[ \\n]+", t) if t else [] for t in part["text"]]
                 rows = []
-                for doc, ids in zip(part["doc_id"], _encoder(tokenizer_file).encode(words), strict=True):
+                for doc, ids in zip(part["doc_id"], _encoder(tokenizer_file).encode(part["text"].tolist()), strict=True):
                     ids += end
                     rows += [(doc, k // width, k // 4, len(b := ids[k : k + width]) // 4, zlib.crc32(b)) for k in range(0, len(ids), width)]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -41,10 +42,10 @@ class PieceEncoder:
         odd = " a  \ufb01  A\te\u0301 "
         return self.model.decode(self.model.encode(odd)) == odd
 
-    def _segment(self, marked: list[str]) -> list[list[int]]:
+    def _segment(self, marked: list[str]) -> Iterator[bytes]:
         """The library puts the first marker itself, except before an empty text."""
         ids = self.model.encode([w[1:] for w in marked], num_threads=1)
-        return [x or [self.model.piece_to_id(MARKER)] for x in ids]
+        return (array("i", x or [self.model.piece_to_id(MARKER)]).tobytes() for x in ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.splits:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable
 from itertools import chain
 
@@ -13,11 +12,11 @@ TABLE_WORDS = 500_000
 class WordTable:
     """Token ids of word sequences, where each word's ids do not depend on its neighbours.
 
-    ``segment`` turns a list of words into one list of ids each and sees every word once, as long as the table
-    has room.
+    ``segment`` turns a list of words into the ids of each, as the bytes of 32-bit integers, and sees every word once,
+    as long as the table has room.
     """
 
-    def __init__(self, segment: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, segment: Callable[[list[str]], Iterable[bytes]]):
         self.segment = segment
         self.ids: dict[str, bytes] = {}
 
@@ -26,5 +25,5 @@ class WordTable:
         if len(self.ids) > TABLE_WORDS:
             self.ids = {}
         new = list(set(chain.from_iterable(texts)).difference(self.ids))
-        self.ids.update((w, array("i", ids).tobytes()) for w, ids in zip(new, self.segment(new), strict=True))
+        self.ids.update(zip(new, self.segment(new), strict=True))
         return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
