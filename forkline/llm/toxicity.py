@@ -11,7 +11,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -141,14 +141,20 @@ def toxicity_score(text: Column | str, weights: dict[str, float]) -> Column:
 def fit_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
     """Fit on at most ``sample`` labelled documents whose ``doc_id`` is not in the held-out fifth.
 
-    Rows without a label are left out. A repeated ``doc_id`` counts as toxic if one of its labels says so.
+    Rows without a label are left out. A repeated ``doc_id`` counts as toxic if one of its labels says so. The fit
+    runs in one task, whose size the sample bounds; only the weights come back.
     """
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches])
+        yield pd.DataFrame(fit(rows["text"], rows["toxic"].to_numpy(float)).items(), columns=["term", "weight"])
+
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     halves = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for k in (0, 1)]
     texts = docs.select("doc_id", "text").join(halves[0].unionByName(halves[1]), "doc_id")
-    rows = texts.select("text", "toxic").toPandas()
-    return fit(rows["text"], rows["toxic"].to_numpy(float))
+    weights = texts.select("text", "toxic").repartition(1).mapInPandas(learn, "term string, weight double").collect()
+    return dict(map(tuple, weights)) or fit([], np.empty(0))
 
 
 def held_out(doc_id: Column) -> Column:
