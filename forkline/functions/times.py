@@ -123,3 +123,9 @@ def go_add_month(d: Column) -> Column:
     """Same day of the next month with overflow carried forward (2026-01-31 -> 2026-03-03)."""
     first = F.trunc(d, "month")
     return F.date_add(F.add_months(first, 1), F.dayofmonth(d) - 1)
+
+
+def minute_text(time: Column, between: str = " ") -> Column:
+    """``yyyy-MM-dd HH:mm`` of a time without a zone, whatever the session's zone; ``between`` parts date and hour."""
+    text = time.cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit(between), F.substring(text, 12, 5))

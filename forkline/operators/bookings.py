@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from forkline.functions.keys import fnv1a63
 from forkline.functions.numbers import fixed6
-from forkline.functions.times import at_time_of_day, floor_half_hour, midnight, parse_hms
+from forkline.functions.times import at_time_of_day, floor_half_hour, midnight, minute_text, parse_hms
 from forkline.operators.ordering import ordered_fold
 
 SLOT_CAPACITY = 50
@@ -264,11 +264,10 @@ def free_seats(restaurants: DataFrame, occupied: DataFrame, day: str, capacity:
 def booking_payments(admitted: DataFrame) -> DataFrame:
     """One payment request per admitted booking: 10 per person, type B, description and key."""
     amount = (F.col("people_count") * F.lit(PRICE_PER_PERSON)).cast("decimal(12,2)")
-    fmt = "yyyy-MM-dd'T'HH:mm"
     desc = F.format_string(
         "BOOKING %d FOR USER %d IN RESTAURANT %d FROM %s TO %s",
         F.col("request_id"), F.col("user_id"), F.col("restaurant_id"),
-        F.date_format(floor_half_hour(F.col("start")), fmt), F.date_format(floor_half_hour(F.col("time_end")), fmt))
+        minute_text(floor_half_hour(F.col("start")), "T"), minute_text(floor_half_hour(F.col("time_end")), "T"))
     key_text = F.concat_ws(":", F.col("user_id").cast("string"), fixed6(amount), F.col("request_id").cast("string"), F.lit("B"))
     return admitted.select(
         "request_id", "user_id", "user_email", amount.alias("amount"), F.lit("B").alias("payment_type"),

@@ -14,11 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators import catalog as cat
+from forkline.operators.reviews import rating_stats
 from forkline.session import new_work_dir, shared_dir
-from forkline.sources.csv import export_csv
-from forkline.sources.tables import RAW_TABLES, read_table
+from forkline.sources.csv import export_csv, scan_csv
+from forkline.sources.tables import RAW_TABLES, read_table, table_path
 
 DEFAULT_DOMAIN = "users.example"
+#: Columns that the seed load takes from each source file.
+SOURCE_COLUMNS = {
+    "raw_users": ["userName", "gPlusUserId"],
+    "raw_places": ["name", "gPlusPlaceId", "address_line1", "address_line2", "address_line3", "latitude", "longitude",
+                   "hours_monday", "hours_tuesday", "hours_wednesday", "hours_thursday", "hours_friday", "hours_saturday",
+                   "hours_sunday"],
+    "raw_reviews": ["gPlusPlaceId", "gPlusUserId", "categories", "rating", "reviewText", "unixReviewTime"],
+    "raw_listings": ["restaurant_name", "latitude", "longitude", "address", "claimed", "top_tags", "cuisines", "meals", "features"],
+}
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1)
 
 # Outer whitespace as Python's str.strip() sees it, as an RE2 character class.
@@ -220,6 +230,26 @@ def seed_catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out
 
 
+def seed_from_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seed load from ``<table>.csv`` sources, each a file or a folder of files in name order.
+
+    Columns are found by header name and a record's position is its ``seq``. Writes the tables of the seed load under
+    ``out_dir``, and nothing when a source is missing. Returns the seeded restaurants with their categories and rating
+    statistics, zeros where nobody reviewed one.
+    """
+    sources = {t: scan_csv(spark, os.path.join(csv_dir, f"{t}.csv"), columns) for t, columns in SOURCE_COLUMNS.items()}
+    out_dir = out_dir or new_work_dir(spark, "seed_from_csv")
+    raw_dir = os.path.join(out_dir, "_sources")
+    for table, records in sources.items():
+        records.write.parquet(table_path(raw_dir, table))
+    review = build_seed_tables(spark, raw_dir, out_dir)["review"]
+    catalog = spark.read.parquet(os.path.join(out_dir, "_catalog"))
+    stats = rating_stats(review).withColumnRenamed("restaurant_id", "id")
+    return catalog.join(stats, "id", "left").select(
+        "position", "id", "name", "categories", F.coalesce("review_count", F.lit(0)).alias("review_count"),
+        F.coalesce("average_rating", F.lit(0).cast("decimal(3,2)")).alias("average_rating"))
+
+
 def seed_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write users, restaurants, restaurant_categories and reviews as header-first CSV files."""
     out_dir = out_dir or new_work_dir(spark, "seed_csv")
@@ -230,7 +260,7 @@ def seed_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "restaurant_categories": written["restaurant_categories"],
         "reviews": written["review"].select(
             "review_id", "restaurant_id", "user_id", "comment", "rating",
-            F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at")),
+            F.substring(F.col("created_at").cast("string"), 1, 19).alias("created_at")),
     }
     rows = [(name, export_csv(df, os.path.join(out_dir, name))) for name, df in files.items()]
     return spark.createDataFrame(rows, "file string, data_rows bigint")

@@ -1,7 +1,10 @@
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from forkline.plans.seed import seed_from_csv
 from forkline.sources.csv import export_csv, read_exact_csv, scan_csv
 
 
@@ -20,3 +23,10 @@ def test_export_round_trip(spark, tmp_path):
     assert export_csv(df, out) == 3
     back = read_exact_csv(spark, out).select(F.col("id").cast("long"), "s", "t")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_seed_with_a_missing_source_writes_nothing(spark, tmp_path):
+    (tmp_path / "raw_users.csv").write_text("userName,gPlusUserId\nAna,1\n", encoding="utf-8")
+    with pytest.raises(AnalysisException):
+        seed_from_csv(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

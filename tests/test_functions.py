@@ -6,7 +6,7 @@ from forkline.functions.geo import haversine_m
 from forkline.functions.keys import fnv1a63, sha63, wrap_int32
 from forkline.functions.numbers import fixed6, mean_hundredths, shortest_decimal
 from forkline.functions.text import clean_id, clean_text, name_key, split_tags
-from forkline.functions.times import floor_half_hour, go_add_month, hour_token_seconds
+from forkline.functions.times import floor_half_hour, go_add_month, hour_token_seconds, minute_text
 
 
 def one(spark, expr, schema="s string", value=None):
@@ -77,3 +77,14 @@ def test_wrap_int32(spark):
 def test_haversine(spark):
     d = one(spark, haversine_m(F.lit(38.716), F.lit(-9.139), F.lit(41.1579), F.lit(-8.6291)), "s string", "x")
     assert abs(d - 274983.84) < 0.01
+
+
+def test_minute_text_ignores_the_session_zone(spark):
+    """02:30 on this day does not exist in New York, and seconds are left out."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:59.5' AS t").select(minute_text(F.col("t")), minute_text(F.col("t"), "T")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2026-03-08 02:30", "2026-03-08T02:30")
