@@ -123,16 +123,31 @@ def authorize(requests: DataFrame, restaurants: DataFrame, categories: DataFrame
         "_owner", "_cats")
 
 
-def create_restaurants(
-    restaurants: DataFrame, categories: DataFrame, requests: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Creates in seq order; returns (outcomes, new restaurants, new category rows)."""
+def _create_claims(restaurants: DataFrame, requests: DataFrame) -> DataFrame:
+    """Validated creates; ``_cand`` marks those whose name ``_lname`` is free in the catalog."""
     creates = validate_creates(requests.where(F.col("kind") == "create"))
     taken = restaurants.select(F.lower("name").alias("_lname")).distinct().withColumn("_taken", F.lit(True))
     c = creates.withColumn("_lname", F.lower("name")).join(taken, "_lname", "left")
-    cand = (F.col("status") == "ok") & F.col("_taken").isNull()
-    c = c.withColumn("_cand", cand).withColumn(
+    return c.withColumn("_cand", (F.col("status") == "ok") & F.col("_taken").isNull())
+
+
+def _first_claims(claims: DataFrame) -> DataFrame:
+    """The lowest ``seq`` that claims each free name, as ``_rival``."""
+    return claims.where("_cand").groupBy("_lname").agg(F.min("seq").alias("_rival"))
+
+
+def create_restaurants(
+    restaurants: DataFrame, categories: DataFrame, requests: DataFrame, with_renames: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Creates in seq order; returns (outcomes, new restaurants, new category rows).
+
+    ``with_renames`` also refuses names that an earlier update in ``requests`` takes.
+    """
+    c = _create_claims(restaurants, requests).withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_lname", "_cand").orderBy("seq")))
+    if with_renames:
+        c = c.join(_first_claims(_rename_claims(restaurants, requests, categories)), "_lname", "left")
+        c = c.withColumn("_rn", F.when(F.col("_rival") < F.col("seq"), 0).otherwise(F.col("_rn")))
     c = c.withColumn("status", F.when(F.col("status") == "invalid", "invalid")
                      .when(F.col("_cand") & (F.col("_rn") == 1), "ok").otherwise("already_exists"))
     max_id = restaurants.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
@@ -160,8 +175,8 @@ _TEXT_PATCH = ["name", "address", "opening_time", "closing_time"]
 _NUM_PATCH = ["latitude", "longitude", "max_slots"]
 
 
-def patch_restaurants(restaurants: DataFrame, requests: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Owner-only partial updates in seq order; returns (outcomes with request columns, new restaurants)."""
+def _rename_claims(restaurants: DataFrame, requests: DataFrame, categories: DataFrame) -> DataFrame:
+    """Authorized updates; ``_cand`` marks those that give a restaurant a name ``_lname`` no other one has."""
     ups = authorize(requests.where(F.col("kind") == "update"), restaurants, categories)
     pre = (F.when(F.col("auth") != "ok", F.col("auth"))
            .when(F.col("max_slots") < 0, "invalid"))
@@ -171,8 +186,22 @@ def patch_restaurants(restaurants: DataFrame, requests: DataFrame, categories: D
     u = u.join(names, "_lname", "left")
     clash_start = F.col("_n").isNotNull() & ((F.col("_n") > 1) | (F.col("_holder") != F.col("restaurant_id")))
     u = u.withColumn("_clash0", F.coalesce(clash_start, F.lit(False)))
-    contest = F.col("_pre").isNull() & F.col("_lname").isNotNull() & ~F.col("_clash0")
-    winners = u.where(contest).groupBy("_lname").agg(F.min_by("restaurant_id", "seq").alias("_winner"))
+    return u.withColumn("_cand", F.col("_pre").isNull() & F.col("_lname").isNotNull() & ~F.col("_clash0"))
+
+
+def patch_restaurants(
+    restaurants: DataFrame, requests: DataFrame, categories: DataFrame, with_creates: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Owner-only partial updates in seq order; returns (outcomes with request columns, new restaurants).
+
+    ``with_creates`` also refuses names that an earlier create in ``requests`` takes.
+    """
+    u = _rename_claims(restaurants, requests, categories)
+    winners = u.where("_cand").groupBy("_lname").agg(F.min_by("restaurant_id", "seq").alias("_winner"), F.min("seq").alias("_first"))
+    if with_creates:
+        winners = winners.join(_first_claims(_create_claims(restaurants, requests)), "_lname", "left")
+        winners = winners.withColumn("_winner", F.when(F.col("_rival") < F.col("_first"), -1).otherwise(F.col("_winner")))
+    winners = winners.select("_lname", "_winner")
     u = u.join(winners, "_lname", "left")
     status = (F.when(F.col("_pre").isNotNull(), F.col("_pre"))
               .when(F.col("_lname").isNotNull()

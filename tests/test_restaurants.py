@@ -1,6 +1,7 @@
 import datetime as dt
 
 from forkline.operators import restaurants as rest
+from forkline.plans.restaurants import restaurant_write_batch
 
 OWNER_SCHEMA = ("request_id long, seq long, requested_at timestamp_ntz, kind string, user_id long, user_email string, "
                 "restaurant_id long, tier int, name string, latitude double, longitude double, address string, "
@@ -103,3 +104,21 @@ def test_name_lookup(spark):
     names = spark.createDataFrame([("  CAFÉ LUA\t",), ("Trail",), ("none",)], "name string")
     got = {r["name"]: r["id"] for r in rest.lookup_by_name(names, restaurants).collect()}
     assert got == {"  CAFÉ LUA\t": 3, "Trail": None, "none": None}
+
+
+def test_creates_and_renames_share_new_names(spark, tmp_path):
+    """The earlier request takes a name, whichever kind it is; refused requests take none."""
+    spark.createDataFrame([(1, "Alpha", 1.0, 2.0, "a", "09:00:00", "17:00:00", None, 5, 7, "o", 0),
+                           (2, "Beta", 1.0, 2.0, "a", "09:00:00", "17:00:00", None, 5, 8, "o", 0)],
+                          REST_SCHEMA).write.parquet(str(tmp_path / "restaurants.parquet"))
+    spark.createDataFrame([(1, 1, "Bar")], "id long, restaurant_id long, category string").write.parquet(
+        str(tmp_path / "restaurant_categories.parquet"))
+    spark.createDataFrame([
+        create(1, 1, name="Nori"), update(2, 2, 1, 7, name="NORI"), update(3, 3, 2, 7, name="Zen"), create(4, 4, name="zen"),
+        update(5, 5, 1, 7, name="Lua"), create(6, 6, name="LUA"), update(7, 7, 1, 7, name="lua"),
+    ], OWNER_SCHEMA).write.parquet(str(tmp_path / "owner_requests.parquet"))
+    out = restaurant_write_batch(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r["request_id"]: r["status"] for r in out.collect()} == {
+        1: "ok", 2: "already_exists", 3: "forbidden", 4: "ok", 5: "ok", 6: "already_exists", 7: "ok"}
+    names = [r["name"] for r in spark.read.parquet(str(tmp_path / "out" / "restaurants")).collect()]
+    assert sorted(names) == ["Beta", "Nori", "lua", "zen"]
