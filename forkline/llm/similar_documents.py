@@ -5,14 +5,18 @@ Jaccard distance is a metric, so pivots can divide the documents into regions th
 1. The first pivots are single shingles. A document is at distance 1 from all of them but those it holds, and its
    nearest one is the rarest. A neighbour within the distance may have lost some of these shingles, so a document
    is copied to the regions of as many of its rarest shingles as a neighbour can lack. Shingles that no other
-   document has come first and cost nothing, which leaves most documents without a region.
+   document has come first and cost nothing, which leaves most documents without a region. A neighbour that is no
+   smaller can lack fewer, so regions in which no document could be the smaller one of a pair are left out. This
+   spares pages that share a template but too little besides.
 2. Each region gets one of its documents as centre, and everything in it is compared with the centre. Documents
-   already connected need no further comparison.
+   already connected need no further comparison. Regions with many documents outside their largest connected part
+   get further centres from among these, as long as that connects a good share of them.
 3. Regions that are still divided are joined again, those around the same connected part together. Every document
    outside that part is compared with the others, as far as the triangle inequality over the distances of both from
-   a common pivot allows a link.
+   a common pivot allows a link. Both sides are dealt into blocks, so no task grows with its region.
 
-Documents with equal shingles are one class throughout, and no step lists the pairs within a region.
+Documents with equal shingles are one class throughout. Only documents that step 2 leaves unconnected are compared
+pair by pair, which takes time with the square of their number in a region.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ from forkline.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Least share of common shingles between linked documents, in hundredths.
 SIMILARITY = 75
-#: Documents compared in one task of step 3, besides those outside the connected part.
+#: Documents of each of the two sides that one task of step 3 compares, on average.
 BLOCK = 1000
+#: Largest share of unconnected documents that a further centre may leave for another one to be tried.
+LEFT = 0.8
 #: Texts packed together before the first shuffle.
 TEXTS = 2000
 #: Bytes of a shingle's hash that are shuffled; the bucket it is in adds further bits.
@@ -137,9 +143,10 @@ def _shared(packed: DataFrame, parts: int) -> DataFrame:
 
 
 def _candidates(shared: DataFrame, similarity: int) -> DataFrame:
-    """Classes that may have a neighbour: ``name``, ``size``, ``shared`` (rarest shingles first) and ``regions``.
+    """Classes that may have a neighbour: ``name``, ``size``, ``shared`` (rarest first), ``regions`` and ``smaller``.
 
-    ``regions`` is the number of shared shingles among those that a neighbour can lack, and one more.
+    ``regions`` is the number of shared shingles among those that a neighbour can lack, and one more; ``smaller`` is
+    the same for neighbours that are no smaller than the class.
     """
 
     def rank(rows: pd.DataFrame) -> pd.DataFrame:
@@ -153,18 +160,24 @@ def _candidates(shared: DataFrame, similarity: int) -> DataFrame:
         starts, n = _runs(names[order])
         size = sizes[order][starts]
         regions = n - (size * similarity + 99) // 100 + 1
-        out = [(int(names[order[s]]), int(z), hashes[order[s : s + k]].astype(np.int64), int(r))
-               for s, k, z, r in zip(starts, n, size, regions, strict=True) if r > 0]
-        return pd.DataFrame(out, columns=["name", "size", "shared", "regions"])
+        smaller = n + (-2 * similarity * size) // (100 + similarity) + 1
+        out = [(int(names[order[s]]), int(z), hashes[order[s : s + k]].astype(np.int64), int(r), int(m))
+               for s, k, z, r, m in zip(starts, n, size, regions, smaller, strict=True) if r > 0]
+        return pd.DataFrame(out, columns=["name", "size", "shared", "regions", "smaller"])
 
-    return shared.groupBy("part").applyInPandas(rank, "name long, size long, shared array<long>, regions int")
+    return shared.groupBy("part").applyInPandas(rank, "name long, size long, shared array<long>, regions int, smaller int")
 
 
 def _regions(classes: DataFrame) -> DataFrame:
-    """``region`` and ``name`` for all regions with at least two classes; regions with the same classes are one."""
-    each = classes.select("name", F.explode(F.slice("shared", F.lit(1), F.col("regions"))).alias("shingle"))
-    found = each.groupBy("shingle").agg(F.count("*").alias("n"), F.sum(F.xxhash64("name").cast("decimal(20,0)")).alias("sum")).where("n > 1")
-    return each.join(found, "shingle").select(F.xxhash64("n", "sum").alias("region"), "name").distinct()
+    """``region``, ``name`` and ``smaller`` for all regions that can hold a link; regions with the same classes are one.
+
+    ``smaller`` is the size of a class that can be the smaller one of a linked pair there, else null.
+    """
+    each = classes.select("name", "size", "smaller", F.posexplode(F.slice("shared", F.lit(1), F.col("regions"))).alias("at", "shingle"))
+    each = each.select("name", "shingle", F.when(F.col("at") < F.col("smaller"), F.col("size").cast("int")).alias("smaller"))
+    found = each.groupBy("shingle").agg(F.count("*").alias("n"), F.sum(F.xxhash64("name").cast("decimal(20,0)")).alias("sum"), F.count("smaller").alias("can"))
+    found = found.where("n > 1 and can > 0").select("shingle", F.xxhash64("n", "sum").alias("region"))
+    return each.join(found, "shingle").groupBy("region", "name").agg(F.min("smaller").alias("smaller"))
 
 
 def _compare_with_centres(members: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
@@ -177,13 +190,14 @@ def _compare_with_centres(members: DataFrame, classes: DataFrame, similarity: in
 
 
 def _compare_blocks(rows: DataFrame, similarity: int) -> DataFrame:
-    """Links between the outsiders of each block and all others in it that they are not yet connected with."""
+    """Links between the classes of each block that ask and all others in it that they are not yet connected with."""
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["outsider", "name"], ascending=[False, True], ignore_index=True)
+        block = block.sort_values(["asks", "name"], ascending=[False, True], ignore_index=True)
         names, parts, sizes = (block[c].to_numpy().copy() for c in ("name", "component", "size"))
-        flat, owner = np.concatenate(block["shared"].to_list()), np.repeat(np.arange(len(block)), block["shared"].map(len))
-        first, outsiders, links = block["block"].iloc[0] == 0, int(block["outsider"].sum()), []
+        held = block["shared"].map(len).to_numpy()
+        flat, owner = np.concatenate(block["shared"].to_list()), np.repeat(np.arange(len(block)), held)
+        first, asking, links = block["block"].iloc[0]["other"] == 0, int(block["asks"].sum()), []
 
         def likeness(k: int, others: np.ndarray) -> np.ndarray:
             own = others[owner]
@@ -191,9 +205,11 @@ def _compare_blocks(rows: DataFrame, similarity: int) -> DataFrame:
             return both / (sizes + sizes[k] - both)
 
         far = 1 - likeness(len(block) - 1, np.ones(len(block), bool))
-        for k in range(outsiders):
+        for k in range(asking):
+            most = np.minimum(held, held[k])
             near = (np.abs(far - far[k]) <= 1 - similarity / 100 + 1e-9) & (parts != parts[k])
-            near[: k + 1 if first else outsiders] = False
+            near &= 100 * most >= similarity * (sizes + sizes[k] - most)
+            near[: k + 1 if first else asking] = False
             linked = near & (likeness(k, near) >= similarity / 100 - 1e-12) if near.any() else near
             for part in np.unique(parts[linked]):
                 links.append((names[k], names[linked & (parts == part)][0]))
@@ -203,23 +219,60 @@ def _compare_blocks(rows: DataFrame, similarity: int) -> DataFrame:
     return rows.groupBy("largest", "block").applyInPandas(compare, "a long, b long")
 
 
+def _blocks(left: DataFrame) -> DataFrame:
+    """Deal the classes of divided regions so that each outsider meets all others of its region in some ``block``.
+
+    A block has the outsiders of one ``tile``, which ask, and an ``other`` side: a part of the insiders or the
+    outsiders of a later tile. The outsiders of one tile meet each other in the block whose ``other`` is 0.
+    """
+    out = F.col("outsider")
+    counts = left.groupBy("largest").agg(*(F.ceil(F.count_if(c) / BLOCK).cast("int").alias(n) for c, n in ((~out, "parts"), (out, "tiles"))))
+    dealt = left.join(counts, "largest").withColumn("own", F.pmod(F.xxhash64("name"), F.when(out, F.col("tiles")).otherwise(F.col("parts"))).cast("int"))
+
+    def block(tile, other, asks):
+        return F.struct(F.struct(tile.alias("tile"), other.alias("other")).alias("block"), asks.alias("asks"))
+
+    own, parts, tiles = F.col("own"), F.col("parts"), F.sequence(F.lit(0), F.col("tiles") - 1)
+    inside = F.transform(tiles, lambda t: block(t, own, F.lit(False)))
+    asking = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: block(own, p, F.lit(True)))
+    across = F.transform(F.filter(tiles, lambda t: t != own), lambda t: block(F.least(t, own), parts + F.greatest(t, own), own < t))
+    dealt = dealt.withColumn("to", F.explode(F.when(out, F.concat(asking, across)).otherwise(inside)))
+    return dealt.select("largest", "name", "component", "to.block", "to.asks")
+
+
+def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of regions with several connected parts, with the ``largest`` part and whether they are outside it."""
+    members = members.join(links.withColumnRenamed("node", "name"), "name", "left")
+    members = members.select("region", "name", F.coalesce("component", "name").alias("component"))
+    parts = members.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region")
+    parts = parts.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+    left = members.join(parts.where("parts > 1").drop("parts"), "region")
+    return written(left.withColumn("outsider", F.col("component") != F.col("largest")), "similar-regions")
+
+
 def _links(classes: DataFrame, similarity: int) -> DataFrame:
     """Links between classes that connect all classes which exact comparison would connect."""
     regions = written(_regions(classes), "similar-regions")
-    members = regions.join(regions.groupBy("region").agg(F.min_by("name", F.xxhash64("name")).alias("centre")), "region")
+    # Where all share a template, whatever is linked at all is linked with the smallest.
+    order = F.when(F.col("smaller").isNotNull(), F.struct("smaller", F.xxhash64("name")))
+    members = regions.join(regions.groupBy("region").agg(F.min_by("name", order).alias("centre")), "region")
     links = components(_compare_with_centres(members, classes, similarity))
     # The centre has been compared with everything in its region.
-    members = members.where("name <> centre").join(links.withColumnRenamed("node", "name"), "name", "left")
-    members = members.select("region", "name", F.coalesce("component", "name").alias("component"))
-    parts = members.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region")
-    parts = parts.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-    left = members.join(parts.where("parts > 1"), "region").select("largest", "name", "component").distinct()
-    left = written(left.withColumn("outsider", F.col("component") != F.col("largest")), "similar-regions")
-    blocks = left.groupBy("largest").agg(F.ceil(F.count_if(~F.col("outsider")) / BLOCK).cast("int").alias("blocks"))
-    block = F.when(F.col("outsider"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("name"), "blocks").cast("int")))
-    left = left.join(blocks, "largest").withColumn("block", F.explode(block)).join(classes.select("name", "size", "shared"), "name")
+    members = members.where("name <> centre").select("region", "name")
+    left, before = _divided(members, links), None
+    while True:
+        outside = left.where("outsider").groupBy("region").agg(F.count("*").alias("n"), F.min_by("name", F.xxhash64("name", "region")).alias("centre"))
+        outside = outside.where(F.col("n") > BLOCK)
+        now = outside.agg(F.sum("n")).first()[0]
+        if not now or (before and now > LEFT * before):
+            break
+        before = now
+        found = _compare_with_centres(left.where("outsider").join(outside, "region"), classes, similarity)
+        links = components(links.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
+        left = _divided(left.select("region", "name"), links)
+    blocks = _blocks(left.select("largest", "name", "component", "outsider").distinct())
     edges = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return edges.unionByName(_compare_blocks(left, similarity))
+    return edges.unionByName(_compare_blocks(blocks.join(classes.select("name", "size", "shared"), "name"), similarity))
 
 
 def similar_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:

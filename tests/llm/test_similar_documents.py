@@ -54,6 +54,36 @@ def test_equal_to_brute_force(spark, monkeypatch, seed, block):
         assert sorted(r["doc_id"] for r in kept.collect()) == sorted({f for _, f in groups(texts)})
 
 
+def pages_of_one_template(rng, word):
+    """Four fifths of each page are the same, so no two are linked, but for a few near copies."""
+    template = [word() for _ in range(80)]
+    pages = [template + [word() for _ in range(24)] for _ in range(150)]
+    return pages + [[*p[:-1], word()] for p in pages[:5]]
+
+
+def pages_of_common_sections(rng, word):
+    """Every page has eight of twelve sections, so all shingles are common; some pages differ in one section."""
+    sections = [[word() for _ in range(12)] for _ in range(12)]
+    return [sum((sections[k] for k in sorted(rng.sample(range(12), 8))), []) for _ in range(150)]
+
+
+@pytest.mark.parametrize("pages", [pages_of_one_template, pages_of_common_sections])
+def test_no_task_holds_a_large_region(spark, monkeypatch, pages):
+    rng, sizes = random.Random(3), []
+    texts = [" ".join(p) for p in pages(rng, lambda: "".join(rng.choice("abcdefgh") for _ in range(6)))]
+    compare = similar_documents._compare_blocks
+
+    def watched(rows, similarity):
+        sizes.extend(r["count"] for r in rows.groupBy("largest", "block").count().collect())
+        return compare(rows, similarity)
+
+    monkeypatch.setattr(similar_documents, "BLOCK", 10)
+    monkeypatch.setattr(similar_documents, "_compare_blocks", watched)
+    found = {r["doc_id"]: r["component_id"] for r in similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(texts))] == [f for _, f in groups(texts)]
+    assert max(sizes, default=0) <= 50
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
