@@ -2,7 +2,8 @@
 
 Every page proposes the container that holds most of its text, as a path of tags and classes with numbers left out.
 The pages of a host vote, and the winning path is what all of them are extracted with, so a page that would be
-misjudged on its own (a short article under a long notice) follows its siblings.
+misjudged on its own (a short article under a long notice) follows its siblings. Headlines and leads often stand
+outside the container of most text, so the proposal is widened to the article around it.
 """
 
 from __future__ import annotations
@@ -112,6 +113,35 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str,
     return max((p for p in held if held[p] >= MIN_SHARE * held[()]), key=lambda p: (len(p), held[p], p), default=())
 
 
+def _mostly_links(text: str, linked: int) -> bool:
+    return 2 * linked > len(text)
+
+
+def article_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The best container, widened to the whole article around it.
+
+    That is the outermost ``article`` or ``main``. Without one it is the outermost container below the body that adds
+    no block of links.
+    """
+    path = best_container(blocks)
+    for k, step in enumerate(path):
+        if step.split(".")[0] in ("article", "main"):
+            return path[: k + 1]
+    while len(path) > 1 and path[-2].split(".")[0] not in ("html", "body"):
+        wider = path[:-1]
+        if any(own[: len(wider)] == wider and own[: len(path)] != path and _mostly_links(t, n) for own, t, n in blocks):
+            break
+        path = wider
+    return path
+
+
+def _article(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> list[str]:
+    """Texts inside the container, and those that stand directly in one around it; none if the page lacks it."""
+    if not any(own[: len(path)] == path for own, _, _ in blocks):
+        return []
+    return [t for own, t, n in blocks if own[: len(path)] == path or (own == path[: len(own)] and not _mostly_links(t, n))]
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of ``html``, its blocks joined by an empty line, and ``container``.
 
@@ -122,7 +152,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def propose(page: pd.Series) -> pd.Series:
-        return pd.Series([">".join(best_container(text_blocks(p))) if p else None for p in page], dtype=object)
+        return pd.Series([">".join(article_container(text_blocks(p))) if p else None for p in page], dtype=object)
 
     @F.pandas_udf("container string, text string")
     def extract(page: pd.Series, winner: pd.Series) -> pd.DataFrame:
@@ -130,10 +160,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         for p, won in zip(page, winner, strict=True):
             blocks = text_blocks(p or "")
             path = tuple(filter(None, (won or "").split(">")))
-            inside = [t for own, t, _ in blocks if own[: len(path)] == path]
+            inside = _article(blocks, path)
             if not inside:
-                path = best_container(blocks)
-                inside = [t for own, t, _ in blocks if own[: len(path)] == path]
+                path = article_container(blocks)
+                inside = _article(blocks, path)
             rows.append((">".join(path), "\n\n".join(inside)))
         return pd.DataFrame(rows, columns=["container", "text"])
 

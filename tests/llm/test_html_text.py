@@ -25,3 +25,15 @@ def test_pages_follow_the_vote_of_their_host(spark):
     found = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert found[9] == "short body"
     assert found[0] == ("body " * 50).strip()
+
+
+def test_headline_and_lead_outside_the_body_container(spark):
+    body = "<div class=body><p>%s</p></div>" % ("body " * 50)
+    pages = {
+        "article": f"<body><article><h1>Title</h1><p>Lead</p>{body}<section class=more><p>End</p></section></article></body>",
+        "post": f"<body><div class=post><h1>Title</h1><div class=lead>Lead</div>{body}<p>End</p></div><div class=legal>Terms</div></body>",
+        "table": "<body><h1>Title</h1><p>Lead</p><table><tr><td>%s</td></tr></table><p>End</p><div><a href=x>Elsewhere</a></div></body>" % ("body " * 50),
+    }
+    df = spark.createDataFrame([(k, f"http://{k}/", p) for k, p in pages.items()], "page_id string, url string, html string")
+    text = "\n\n".join(["Title", "Lead", ("body " * 50).strip(), "End"])
+    assert {r["page_id"]: r["text"] for r in extract_pages(df).collect()} == dict.fromkeys(pages, text)
