@@ -56,7 +56,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = found.select("doc_id", "_hash", F.posexplode(F.arrays_zip("x.id", "x.on", "x.back")).alias("at", "x"))
     found = found.select(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("none"), "_hash").alias("doc"),
                          "at", F.col("x.id").alias("name"), F.col("x.on").alias("on"), F.col("x.back").alias("back"))
-    level = written(_repeated(found, "name"), "line-runs")
+    # Equal rows share a ``doc``; each of its lines may be there once, or every doubling would square their number.
+    level = written(_repeated(found, "name").dropDuplicates(["doc", "at"]), "line-runs")
     ends = F.explode(F.array(F.struct(F.col("at").alias("at"), F.col("on").alias("n")),
                              F.struct((F.col("at") - F.col("back") + 1).alias("at"), F.col("back").alias("n"))))
     runs = level.select("doc", ends.alias("run")).select("doc", "run.at", "run.n").where("n > 0").distinct()

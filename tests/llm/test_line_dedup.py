@@ -51,3 +51,10 @@ def test_first_copy_stays_and_odd_rows_pass(spark):
     found = sorted((r["doc_id"] or 0, r["text"]) for r in drop_repeated_runs(df).collect() if r["text"] is not None)
     assert found == [(0, "x"), (1, "own\n" + passage), (2, "mine"), (4, ""), (5, ""), (6, "y"), (6, "y")]
     assert drop_repeated_runs(df.limit(0)).count() == 0
+
+
+def test_repeated_rows_of_many_lines(spark):
+    text = "\n".join(f"line {i}" for i in range(40))
+    df = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "x\n" + text), (None, "x\n" + text)], "doc_id long, text string")
+    found = sorted((r["doc_id"] or 0, r["text"]) for r in drop_repeated_runs(df).collect())
+    assert found == [(0, "x\n" + text), (0, "x\n" + text), (1, ""), (1, ""), (2, "")]
