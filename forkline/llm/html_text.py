@@ -31,24 +31,62 @@ INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("article body div html main section table tbody td tr".split())
-#: Elements that never hold article text, by tag and by a word of their class, id or role.
-BOILERPLATE_TAGS = frozenset("aside button dialog footer form head header menu nav".split())
+#: Elements that never hold article text.
+BOILERPLATE_TAGS = frozenset("aside button dialog footer head header menu nav".split())
+#: Words of a class, id or role that mark boilerplate, as a form does, unless the element holds most of the article.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice overlay popup promo related "
     "replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Those of them that mark what readers wrote, which may be longer than the article.
+READER_WORDS = frozenset("comment comments disqus replies respond".split())
+#: Share of a page's text that an element marked by such a word must hold to be taken for a wrapper of the page.
+WRAPPER_SHARE = 0.9
 #: Share of a page's text that its container must hold.
 MIN_SHARE = 0.7
 
 
-def _opened(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, and whether it holds boilerplate."""
+def _opened(tag: str, attributes: str) -> tuple[str, str]:
+    """An element's step in a path, and its mark: "shut", "reader", "marked" or none."""
     labels = [(name.lower(), a or b or c) for name, a, b, c in LABEL.findall(attributes)] if "=" in attributes else []
     words = {w for _, value in labels for w in re.split(r"[^a-z]+", value.lower())}
     classes = sorted({re.sub(r"\d+", "", c) for name, value in labels if name == "class" for c in value.split()})
-    shut = tag in BOILERPLATE_TAGS or (tag not in ("body", "html", "article", "main") and not words.isdisjoint(BOILERPLATE_WORDS))
-    return ".".join([tag, *filter(None, classes)]), shut
+    mark = ""
+    if tag in BOILERPLATE_TAGS:
+        mark = "shut"
+    elif tag not in ("body", "html", "article", "main"):
+        if not words.isdisjoint(READER_WORDS):
+            mark = "reader"
+        elif tag == "form" or not words.isdisjoint(BOILERPLATE_WORDS):
+            mark = "marked"
+    return ".".join([tag, *filter(None, classes)]), mark
+
+
+def _unwrapped(blocks: list[tuple], marks: list[str]) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside marked elements, where those that hold most of the article's text do not count as marked.
+
+    The last item of a block has the numbers of the marked elements around it. What is in an ``article`` or ``main``
+    is the article, else the whole page; links count against a block, and readers' texts only for their own elements.
+    """
+    if any(b[3] for b in blocks):
+        weights = [max(0, len(text) - 2 * linked) for _, text, linked, _ in blocks]
+        inside = [w * any(s.split(".")[0] in ("article", "main") for s in b[0]) for w, b in zip(weights, blocks, strict=True)]
+        weights = inside if any(inside) else weights
+        held, own, written = [0] * len(marks), [0] * len(marks), 0
+        for (*_, around), weight in zip(blocks, weights, strict=True):
+            reader = sum(marks[k] == "reader" for k in around)
+            written += 0 if reader else weight
+            for k in around:
+                held[k] += weight
+                own[k] += 0 if reader else weight
+        total = sum(weights)
+        wrappers = {k for k, m in enumerate(marks) if m == "reader" and held[k] > WRAPPER_SHARE * total}
+        if wrappers:
+            return _unwrapped([(*b[:3], tuple(k for k in b[3] if k not in wrappers)) for b in blocks], marks)
+        wrappers = {k for k, m in enumerate(marks) if m == "marked" and 2 * own[k] > written}
+        blocks = [b for b in blocks if wrappers.issuperset(b[3])]
+    return [b[:3] for b in blocks]
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -58,19 +96,21 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     treated as browsers do in the common cases: a new block ends an open paragraph, a stray end tag is ignored.
     """
     blocks, stack, text, linked = [], [], [], 0
+    marks: list[str] = []
     at = 0
 
     def flush() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            blocks.append((tuple(step for tag, step, _ in stack if tag in CONTAINERS), joined, min(linked, len(joined))))
+            path = tuple(step for tag, step, _ in stack if tag in CONTAINERS)
+            blocks.append((path, joined, min(linked, len(joined)), stack[-1][2] if stack else ()))
         text.clear()
         linked = 0
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not (stack and stack[-1][2]):
+        if piece and not (stack and stack[-1][2] is None):
             text.append(piece)
             if any(tag == "a" for tag, _, _ in stack):
                 linked += len(piece)
@@ -97,11 +137,18 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                         break
                     if stack[k][0] not in INLINE:
                         break
-            step, shut = _opened(tag, token[4])
-            stack.append((tag, step, shut or bool(stack and stack[-1][2])))
+            step, mark = _opened(tag, token[4])
+            around = stack[-1][2] if stack else ()
+            # A marked inline element is part of a block, so it is judged at once.
+            if mark == "shut" or (mark and tag in INLINE):
+                around = None
+            elif mark and around is not None:
+                around = (*around, len(marks))
+                marks.append(mark)
+            stack.append((tag, step, around))
     add(page[at:])
     flush()
-    return blocks
+    return _unwrapped(blocks, marks)
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:

@@ -37,3 +37,16 @@ def test_headline_and_lead_outside_the_body_container(spark):
     df = spark.createDataFrame([(k, f"http://{k}/", p) for k, p in pages.items()], "page_id string, url string, html string")
     text = "\n\n".join(["Title", "Lead", ("body " * 50).strip(), "End"])
     assert {r["page_id"]: r["text"] for r in extract_pages(df).collect()} == dict.fromkeys(pages, text)
+
+
+def test_marked_wrappers_of_the_article_stay(spark):
+    body, ad = "body " * 50, "<div class=sidebar><p>Aside</p></div><form>Search</form>"
+    comments = "<div id=comments><p>%s</p></div>" % ("A reader writes. " * 30)
+    pages = {
+        "class": f"<div class='content has-sidebar'><h1>Title</h1><p>{body}</p>{ad}</div>{comments}",
+        "widget": f"<main><div class=elementor-widget-theme-post-content><h1>Title</h1><p>{body}</p></div>{ad}</main>",
+        "form": f"<form id=aspnetForm><div class=social>Share</div><article><h1>Title</h1><p>{body}</p></article>{ad}{comments}</form>",
+        "open": f"<div class='post comments-open'><article><h1>Title</h1><p>{body}</p></article></div>{ad}{comments}",
+    }
+    df = spark.createDataFrame([(k, f"http://{k}/", p) for k, p in pages.items()], "page_id string, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_pages(df).collect()} == dict.fromkeys(pages, "Title\n\n" + body.strip())
