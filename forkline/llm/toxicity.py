@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,6 +34,10 @@ PATTERNS = (
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6)
 VOTERS = 6
+#: Least share of common features between copies of a text.
+COPY = 0.8
+#: Bands of least hashes, and hashes in a band: copies agree in one with a chance of at least 0.998.
+BANDS, BAND = 12, 4
 
 
 def features(text: str | None) -> set[str]:
@@ -42,15 +46,28 @@ def features(text: str | None) -> set[str]:
     return words | {w[:n] + "*" for n in BEGINNINGS for w in words if len(w) > n}
 
 
-def without_copies(texts: list[set[str]]) -> list[int]:
-    """Positions of texts to learn terms from: one of each group whose two lowest-hashed features are the same.
+def without_copies(texts: list[set[str]], labels: np.ndarray) -> list[int]:
+    """Positions of texts to learn terms from: one of each group that shares at least ``COPY`` of its features.
 
-    Else the words of a text that was copied many times would look as telling as the abuse in it.
+    Else the words of a text that was copied many times would look as telling as the abuse in it. Toxic texts come
+    first, so none gives way to a clean one. Texts are compared where they agree in a band of least hashes.
     """
-    first: dict[tuple[int, ...], int] = {}
-    for k, own in enumerate(texts):
-        first.setdefault(tuple(sorted(zlib.crc32(t.encode("utf-8", "replace")) for t in own)[:2]), k)
-    return sorted(first.values())
+    factors = np.random.default_rng(5).integers(1, 1 << 63, BANDS * BAND, np.uint64) | np.uint64(1)
+    kept, bands = [], defaultdict(list)
+    for k in np.argsort(-labels, kind="stable").tolist():
+        own = texts[k]
+        ids = np.fromiter((zlib.crc32(t.encode("utf-8", "replace")) + 1 for t in own), np.uint64, len(own))
+        mixed = ids[None, :] * factors[:, None]
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        least = mixed.min(axis=1, initial=np.iinfo(np.uint64).max).reshape(BANDS, BAND)
+        keys = [(n, band.tobytes()) for n, band in enumerate(least)]
+        near = {j for key in keys for j in bands.get(key, ())}
+        if any(len(own & texts[j]) >= COPY * len(own | texts[j]) for j in near):
+            continue
+        kept.append(k)
+        for key in keys:
+            bands[key].append(k)
+    return sorted(kept)
 
 
 def telling_terms(texts: list[set[str]], labels: np.ndarray) -> list[str]:
@@ -116,7 +133,7 @@ def fit(texts: Iterable[str | None], labels: np.ndarray) -> dict[str, float]:
     if not own:
         return {"": -4.0} | dict.fromkeys(INSULTS, 3.0)
     known = ~np.isnan(labels)
-    learn = np.flatnonzero(known)[without_copies([f for f, k in zip(own, known, strict=True) if k])]
+    learn = np.flatnonzero(known)[without_copies([f for f, k in zip(own, known, strict=True) if k], labels[known])]
     terms = telling_terms([own[k] for k in learn], labels[learn])
     part = -(-len(terms) // VOTERS) or 1
     lexicons = [INSULTS, *(frozenset(terms[k : k + part]) for k in range(0, len(terms), part))]
@@ -147,6 +164,8 @@ def fit_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict[str
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches])
+        # Rows arrive in any order, and which copy of a text is learned from depends on it.
+        rows = rows.iloc[np.lexsort((rows["toxic"], [zlib.crc32((t or "").encode("utf-8", "replace")) for t in rows["text"]]))]
         yield pd.DataFrame(fit(rows["text"], rows["toxic"].to_numpy(float)).items(), columns=["term", "weight"])
 
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from forkline.llm.toxicity import drop_toxic, fit_on, held_out, toxicity_score
+from forkline.llm.toxicity import drop_toxic, features, fit_on, held_out, toxicity_score, without_copies
 
 
 def corpus(n=1500):
@@ -35,3 +36,14 @@ def test_without_labels_the_lexicon_decides(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert drop_toxic(docs.limit(0), none).count() == 0
     assert 2 in [r["doc_id"] for r in drop_toxic(docs, none).collect()]
+
+
+def test_only_real_copies_are_left_out():
+    """Made-up texts that share their most frequent words, as texts of one language do."""
+    rng = random.Random(2)
+    common = [f"common{i}" for i in range(40)]
+    texts = [" ".join(common + [f"own{rng.random()}" for _ in range(60)]) for _ in range(100)]
+    copies = [t + " more" for t in texts[:10]]
+    labels = np.array([0] * 100 + [1] * 10)
+    assert without_copies([features(t) for t in texts + copies], labels) == list(range(10, 110))
+    assert without_copies([set(), set("a")], np.array([0, 0])) == [0, 1]
