@@ -275,14 +275,8 @@ def _links(classes: DataFrame, similarity: int) -> DataFrame:
     return edges.unionByName(_compare_blocks(blocks.join(classes.select("name", "size", "shared"), "name"), similarity))
 
 
-def similar_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
-
-    Documents are linked when their common shingles are at least ``similarity`` hundredths of all they have, and
-    ``component_id`` is the smallest ``doc_id`` that links lead to. Texts without words (null, empty, white space)
-    are linked with nothing. Repeated rows and other columns do no harm; rows with a null ``doc_id`` take part, and
-    a component of only such rows has a null id.
-    """
+def _grouped(docs: DataFrame, similarity: int) -> DataFrame:
+    """``doc_id``, ``hash`` of the text, ``n_shingles`` and ``component`` of every row."""
 
     @F.pandas_udf("struct<n: long, name: long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
@@ -292,18 +286,41 @@ def similar_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     packed = _by_shingle(docs, max(1, (parts - 1).bit_length()))
     classes = written(_candidates(_shared(packed, parts), similarity), "similar-classes")
     joined = components(_links(classes, similarity)).withColumnRenamed("node", "name")
-    named = written(docs.select("doc_id", describe("text").alias("s")).select("doc_id", F.col("s.n").alias("n_shingles"), F.col("s.name").alias("name")), "similar-documents")
-    named = named.join(joined, "name", "left").withColumn("component", F.coalesce("component", "name"))
+    named = docs.select("doc_id", F.xxhash64("text").alias("hash"), describe("text").alias("s"))
+    named = written(named.select("doc_id", "hash", F.col("s.n").alias("n_shingles"), F.col("s.name").alias("name")), "similar-documents")
+    return named.join(joined, "name", "left").withColumn("component", F.coalesce("component", "name"))
+
+
+def similar_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Documents are linked when their common shingles are at least ``similarity`` hundredths of all they have, and
+    ``component_id`` is the smallest ``doc_id`` that links lead to. Texts without words (null, empty, white space)
+    are linked with nothing. Repeated rows and other columns do no harm; rows with a null ``doc_id`` take part, and
+    a component of only such rows has a null id.
+    """
+    named = _grouped(docs, similarity)
     firsts = named.groupBy("component").agg(F.min("doc_id").alias("first"))
     named = named.join(firsts, "component")
     return named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """One document of each group, that with the smallest ``doc_id``, with its columns unchanged."""
-    groups = similar_groups(docs, similarity)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, that with the smallest ``doc_id``, with its columns unchanged.
+
+    Rows are told apart by ``doc_id`` and text, so an id may stand for several texts. A row with a null ``doc_id``
+    stays only if its group has no other id. Texts without words all stay.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "hash")
+    rows = _grouped(docs, similarity).where("n_shingles > 0").groupBy("component", "doc_id", "hash").agg(F.count("*").alias("n"))
+    rows = rows.join(rows.groupBy("component").agg(F.min(key).alias("first")), "component").withColumn("gone", ~key.eqNullSafe(F.col("first")))
+    rows = written(rows.where("gone or n > 1").select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"), "gone"), "similar-rows")
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    kept = docs.join(rows, same, "left_anti")
+    repeated = rows.where("not gone")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

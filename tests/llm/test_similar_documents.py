@@ -84,6 +84,13 @@ def test_no_task_holds_a_large_region(spark, monkeypatch, pages):
     assert max(sizes, default=0) <= 50
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{k}{i}" for i in range(30)) for k in "abc")
+    rows = [(1, one), (1, one), (2, one + " end"), (2, two), (None, one), (None, three), (None, three + " end"), (3, ""), (3, "")]
+    kept = drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:2]) for r in kept) == [(0, "c0"), (1, "a0"), (2, "b0"), (3, ""), (3, "")]
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
