@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 TERM = re.compile(r"\w+")
 #: Terms share document frequencies by hash slot; unrelated terms add about (terms a text) / SLOTS of all texts.
 SLOTS = 1 << 18
-#: Natural logarithm of (texts / texts with the term).
+#: Natural logarithm of (texts / texts with the term). The upper end is out of reach, so that rare terms all count.
 IDF_BAND = (3.0, 30.0)
 #: Shares of the lexicon in a subset, and subsets of each share.
 DENSITIES, SUBSETS = (4, 16, 64, 256, 1024, 4096), 24
