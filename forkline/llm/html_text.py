@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkline.llm.tables import unused, written
 from forkline.llm.url_filter import url_host
 from forkline.sources.tables import read_table
 
@@ -39,25 +40,34 @@ BOILERPLATE_WORDS = frozenset(
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice overlay popup promo related "
     "replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-#: Those of them that mark what readers wrote, which may be longer than the article.
+#: Those of them that mark what may be longer than the article: what readers wrote, notices and adverts.
 READER_WORDS = frozenset("comment comments disqus replies respond".split())
+LONG_WORDS = READER_WORDS | frozenset(
+    "ad ads advert adverts advertisement banner consent cookie cookies modal newsletter notice overlay popup promo subscribe".split()
+)
+#: Elements that an article begins with.
+BEGINNINGS = frozenset("article h1 main".split())
 #: Share of a page's text that an element marked by such a word must hold to be taken for a wrapper of the page.
 WRAPPER_SHARE = 0.9
+#: Hosts with more than one in so many of all pages are dealt to several tasks.
+HOST_SHARE = 1000
 #: Share of a page's text that its container must hold.
 MIN_SHARE = 0.7
 
 
 def _opened(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's step in a path, and its mark: "shut", "reader", "marked" or none."""
+    """An element's step in a path, and its mark: "shut", "long", "marked", "begins" or none."""
     labels = [(name.lower(), a or b or c) for name, a, b, c in LABEL.findall(attributes)] if "=" in attributes else []
     words = {w for _, value in labels for w in re.split(r"[^a-z]+", value.lower())}
     classes = sorted({re.sub(r"\d+", "", c) for name, value in labels if name == "class" for c in value.split()})
     mark = ""
     if tag in BOILERPLATE_TAGS:
         mark = "shut"
-    elif tag not in ("body", "html", "article", "main"):
-        if not words.isdisjoint(READER_WORDS):
-            mark = "reader"
+    elif tag in BEGINNINGS and words.isdisjoint(READER_WORDS):
+        mark = "begins"
+    elif tag not in ("body", "html", *BEGINNINGS):
+        if not words.isdisjoint(LONG_WORDS):
+            mark = "long"
         elif tag == "form" or not words.isdisjoint(BOILERPLATE_WORDS):
             mark = "marked"
     return ".".join([tag, *filter(None, classes)]), mark
@@ -67,7 +77,8 @@ def _unwrapped(blocks: list[tuple], marks: list[str]) -> list[tuple[tuple[str, .
     """The blocks outside marked elements, where those that hold most of the article's text do not count as marked.
 
     The last item of a block has the numbers of the marked elements around it. What is in an ``article`` or ``main``
-    is the article, else the whole page; links count against a block, and readers' texts only for their own elements.
+    is the article, else the whole page; links count against a block, and comments, notices and adverts only for their
+    own elements. Those wrap the article only if it begins inside them.
     """
     if any(b[3] for b in blocks):
         weights = [max(0, len(text) - 2 * linked) for _, text, linked, _ in blocks]
@@ -75,13 +86,13 @@ def _unwrapped(blocks: list[tuple], marks: list[str]) -> list[tuple[tuple[str, .
         weights = inside if any(inside) else weights
         held, own, written = [0] * len(marks), [0] * len(marks), 0
         for (*_, around), weight in zip(blocks, weights, strict=True):
-            reader = sum(marks[k] == "reader" for k in around)
-            written += 0 if reader else weight
+            apart = any(marks[k] in ("long", "wraps") for k in around)
+            written += 0 if apart else weight
             for k in around:
                 held[k] += weight
-                own[k] += 0 if reader else weight
+                own[k] += 0 if apart else weight
         total = sum(weights)
-        wrappers = {k for k, m in enumerate(marks) if m == "reader" and held[k] > WRAPPER_SHARE * total}
+        wrappers = {k for k, m in enumerate(marks) if m == "wraps" and held[k] > WRAPPER_SHARE * total}
         if wrappers:
             return _unwrapped([(*b[:3], tuple(k for k in b[3] if k not in wrappers)) for b in blocks], marks)
         wrappers = {k for k, m in enumerate(marks) if m == "marked" and 2 * own[k] > written}
@@ -89,6 +100,13 @@ def _unwrapped(blocks: list[tuple], marks: list[str]) -> list[tuple[tuple[str, .
     return [b[:3] for b in blocks]
 
 
+def _headline_place(stack: list[tuple]) -> tuple[int, ...] | None:
+    """The marked elements around a headline that stands in the header of an article; None for other headers."""
+    shut = next(k for k, (*_, around) in enumerate(stack) if around is None)
+    in_article = any(tag in ("article", "main") for tag, *_ in stack[:shut])
+    return stack[shut - 1][2] if in_article and stack[shut][0] == "header" else None
+
+
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of a page outside boilerplate: path of open containers, text, and characters of it inside links.
 
@@ -139,6 +157,12 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                         break
             step, mark = _opened(tag, token[4])
             around = stack[-1][2] if stack else ()
+            if mark == "begins":
+                if tag == "h1" and around is None:
+                    around = _headline_place(stack)
+                for k in around or ():
+                    marks[k] = "wraps" if marks[k] == "long" else marks[k]
+                mark = ""
             # A marked inline element is part of a block, so it is judged at once.
             if mark == "shut" or (mark and tag in INLINE):
                 around = None
@@ -214,12 +238,23 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             rows.append((">".join(path), "\n\n".join(inside)))
         return pd.DataFrame(rows, columns=["container", "text"])
 
+    own_host, split, salt, winner, result = (unused(pages, c) for c in ("_host", "_split", "_salt", "_winner", "_found"))
     host = F.coalesce(url_host(F.col("url")), F.lit(""))
-    votes = pages.select(host.alias("_host"), propose("html").alias("path")).where("path is not null")
-    votes = votes.groupBy("_host", "path").agg(F.count("*").alias("n"))
-    winners = votes.groupBy("_host").agg(F.min_by("path", F.struct(-F.col("n"), "path")).alias("_winner"))
-    found = pages.withColumn("_host", host).join(winners, "_host", "left").withColumn("_found", extract("html", "_winner"))
-    return found.withColumns({c: F.col(f"_found.{c}") for c in ("text", "container")}).drop("_host", "_winner", "_found")
+    votes = pages.select(host.alias(own_host), propose("html").alias("path"))
+    votes = written(votes.groupBy(own_host, "path").agg(F.count("*").alias("n")), "page-votes")
+    best = F.min_by("path", F.when(F.col("path").isNotNull(), F.struct(-F.col("n"), "path")))
+    winners = votes.groupBy(own_host).agg(best.alias(winner))
+    # At most ``HOST_SHARE`` hosts are large, and each of their parts is about as small as the largest other host.
+    total = votes.agg(F.sum("n")).first()[0] or 0
+    parts = votes.groupBy(own_host).agg(F.ceil(F.sum("n") * HOST_SHARE / F.lit(total)).cast("int").alias(split)).where(F.col(split) > 1)
+    rows = pages.withColumn(own_host, host).join(F.broadcast(parts), own_host, "left")
+    rows = rows.withColumn(salt, F.when(F.col(split).isNotNull(), F.floor(F.rand(7) * F.col(split)).cast("int")).otherwise(0))
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(split, F.lit(1)) - 1))
+    winners = winners.join(F.broadcast(parts), own_host, "left").select(own_host, winner, copies.alias(salt))
+    found = rows.join(winners, [own_host, salt], "left").withColumn(result, extract("html", winner))
+    replaced = {"text", "container"}
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in replaced]
+    return found.select(*kept, F.col(f"{result}.text").alias("text"), F.col(f"{result}.container").alias("container"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     found = docs.select("doc_id", F.xxhash64("text").alias("_hash"), lines("text").alias("x"))
     found = found.select("doc_id", "_hash", F.posexplode(F.arrays_zip("x.id", "x.on", "x.back")).alias("at", "x"))
-    found = found.select(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("none"), "_hash").alias("doc"),
+    nothing = F.lit("0").try_cast(docs.schema["doc_id"].dataType)
+    found = found.select(F.struct(F.coalesce("doc_id", nothing).alias("id"), F.col("doc_id").isNull().alias("none"), "_hash").alias("doc"),
                          "at", F.col("x.id").alias("name"), F.col("x.on").alias("on"), F.col("x.back").alias("back"))
     # Equal rows share a ``doc``; each of its lines may be there once, or every doubling would square their number.
     level = written(_repeated(found, "name").dropDuplicates(["doc", "at"]), "line-runs")
@@ -72,7 +73,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         # A copy that overlaps the first one gives up only the lines after it.
         start = F.when(F.col("doc") == F.col("first.doc"), F.greatest("at", F.col("first.at") + F.col("n"))).otherwise(F.col("at"))
         gone = copies.select("doc", start.alias("start"), (F.col("at") + F.col("n") - 1).alias("end"))
-        gone = gone.where("start <= end")
+        # Written at each size, so that no plan holds the joins of all sizes.
+        gone = written(gone.where("start <= end"), "line-runs")
         later = gone if later is None else later.unionByName(gone)
         if 2 * size <= min_words:
             pairs = head.withColumn("tail_at", F.col("at") + size)

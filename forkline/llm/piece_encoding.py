@@ -7,6 +7,7 @@ only words that the table lacks, and joins a text's ids back by position.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
@@ -86,9 +87,22 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
 def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of both show whether two runs or models agree."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", encode_pieces("text", model_file).alias("ids"))
-    return docs.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model_file), 256).alias("decoded_sha256"),
-    )
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
+
+    # Both ways in one step: ids of whole batches never go back to the JVM, and a task needs one worker.
+    def round_trip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(model_file)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                part = batch.iloc[at : at + TEXTS]
+                ids = [x.tolist() for x in encoder.encode(part["text"].fillna("").tolist())]
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) for x in ids],
+                    "ids_sha256": [digest(",".join(map(str, x))) for x in ids],
+                    "decoded_sha256": [digest(encoder.model.decode(x) if x else "") for x in ids],
+                })
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return docs.mapInPandas(round_trip, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkline.llm.tables import unused
 from forkline.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -61,27 +62,28 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    out = docs.withColumns({"_words": words, "_lines": lines})
+    w, own_lines = unused(docs, "_words"), unused(docs, "_lines")
+    out = docs.withColumns({w: words, own_lines: lines})
     out = out.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_words": F.size(w).cast("long"),
+        "word_chars": F.length(F.array_join(w, "")).cast("long"),
         "n_symbols": _count(text, SYMBOLS),
         "n_exclamations": _count(text, "!"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_words": F.transform("_words", lambda w: F.xxhash64(w)),
+        "n_lines": F.size(own_lines).cast("long"),
+        "n_dup_lines": (F.size(own_lines) - F.size(F.array_distinct(own_lines))).cast("long"),
+        w: F.transform(w, lambda x: F.xxhash64(x)),
     })
-    window = F.transform("_words", lambda h, i: F.xxhash64(h, *[F.get("_words", i + k) for k in range(1, WINDOW)]))
-    out = out.withColumn("_words", F.when(F.size("_words") >= WINDOW, F.slice(window, 1, F.size("_words") - WINDOW + 1)))
-    repeats = F.size(F.array_distinct("_words")) < F.size("_words")
-    out = out.withColumn("_words", F.when(repeats, F.array_sort(F.transform("_words", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    twice = F.filter("_words", lambda e, j: (e.h == F.get("_words", j - 1).h) | (e.h == F.get("_words", j + 1).h))
-    out = out.withColumn("_words", F.array_sort(F.transform(twice, lambda e: e.i)))
+    window = F.transform(w, lambda h, i: F.xxhash64(h, *[F.get(w, i + k) for k in range(1, WINDOW)]))
+    out = out.withColumn(w, F.when(F.size(w) >= WINDOW, F.slice(window, 1, F.size(w) - WINDOW + 1)))
+    repeats = F.size(F.array_distinct(w)) < F.size(w)
+    out = out.withColumn(w, F.when(repeats, F.array_sort(F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    twice = F.filter(w, lambda e, j: (e.h == F.get(w, j - 1).h) | (e.h == F.get(w, j + 1).h))
+    out = out.withColumn(w, F.array_sort(F.transform(twice, lambda e: e.i)))
     covered = F.aggregate(
-        F.transform("_words", lambda p, j: F.least(F.lit(WINDOW), F.coalesce(F.get("_words", j + 1) - p, F.lit(WINDOW)))),
+        F.transform(w, lambda p, j: F.least(F.lit(WINDOW), F.coalesce(F.get(w, j + 1) - p, F.lit(WINDOW)))),
         F.lit(0).cast("long"), lambda total, n: total + n,
     )
-    return out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_words", "_lines")
+    return out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop(w, own_lines)
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, policy: str = "v2") -> DataFrame:
-    """The documents that pass the policy, with their columns unchanged."""
+    """The documents that pass the policy, with their columns unchanged; null and empty texts have too few words and go."""
     ledger = rule_ledger(docs.select(F.struct("*").alias("_doc"), "text"))
     # A plain filter would be pushed below the measurements and repeat each of them inside itself.
     kept = ledger.select(F.explode_outer(F.when(passes(policy), F.array("_doc"))).alias("_doc"))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.llm.components import components
-from forkline.llm.tables import written
+from forkline.llm.tables import unused, written
 from forkline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -314,10 +314,11 @@ def drop_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "hash")
     rows = _grouped(docs, similarity).where("n_shingles > 0").groupBy("component", "doc_id", "hash").agg(F.count("*").alias("n"))
     rows = rows.join(rows.groupBy("component").agg(F.min(key).alias("first")), "component").withColumn("gone", ~key.eqNullSafe(F.col("first")))
-    rows = written(rows.where("gone or n > 1").select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"), "gone"), "similar-rows")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    own_id, own_hash = unused(docs, "id"), unused(docs, "hash")
+    rows = written(rows.where("gone or n > 1").select(F.col("doc_id").alias(own_id), F.col("hash").alias(own_hash), "gone"), "similar-rows")
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_hash))
+    rows, repeated = rows.select(own_id, own_hash), rows.where("not gone").select(own_id, own_hash)
     kept = docs.join(rows, same, "left_anti")
-    repeated = rows.where("not gone")
     if not repeated.isEmpty():
         kept = kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
     return kept.select(docs.columns)

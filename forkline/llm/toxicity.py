@@ -182,7 +182,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """The documents that score below ``limit``, with their columns unchanged."""
+    """The documents that score below ``limit``, with their columns unchanged; null and empty texts hold no toxic word and stay."""
     weights = fit_on(docs, labels)
     return docs.select(F.struct("*").alias("_doc"), "text").where(toxicity_score("text", weights) < limit).select("_doc.*")
 

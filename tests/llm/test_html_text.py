@@ -50,3 +50,24 @@ def test_marked_wrappers_of_the_article_stay(spark):
     }
     df = spark.createDataFrame([(k, f"http://{k}/", p) for k, p in pages.items()], "page_id string, url string, html string")
     assert {r["page_id"]: r["text"] for r in extract_pages(df).collect()} == dict.fromkeys(pages, "Title\n\n" + body.strip())
+
+
+def test_long_comments_and_notices_beside_a_short_article(spark):
+    # Made-up readers' comments, longer than the article.
+    comments = "<div class=comments><h2>Replies</h2><article class=comment><p>%s</p></article></div>" % ("A reader writes. " * 60)
+    notice = "<div id=cookie-notice><p>%s</p></div>" % ("We keep cookies. " * 40)
+    article = "<h1>Title</h1><p>Short text.</p>"
+    pages = {
+        "two": f"<body><div><h1>Title</h1><p>Short text.</p></div>{comments}</body>",
+        "inside": f"<body><article>{article}{comments}</article></body>",
+        "notice": f"<body>{notice}<div>{article}</div></body>",
+        "own header": f"<body><header><h1>Site</h1></header><article><header><p>By someone</p><h1>Title</h1></header><p>Short text.</p></article></body>",
+    }
+    df = spark.createDataFrame([(k, f"http://{k[:3]}/", p) for k, p in pages.items()], "page_id string, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_pages(df).collect()} == dict.fromkeys(pages, "Title\n\nShort text.")
+
+
+def test_columns_of_the_input_stay(spark):
+    df = spark.createDataFrame([(1, "http://a/", "<p>x", "h", 5, "w")], "page_id int, url string, html string, _host string, parts int, _winner string")
+    row = extract_pages(df).first().asDict()
+    assert row == {"page_id": 1, "url": "http://a/", "html": "<p>x", "_host": "h", "parts": 5, "_winner": "w", "text": "x", "container": ""}

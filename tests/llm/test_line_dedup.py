@@ -58,3 +58,10 @@ def test_repeated_rows_of_many_lines(spark):
     df = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "x\n" + text), (None, "x\n" + text)], "doc_id long, text string")
     found = sorted((r["doc_id"] or 0, r["text"]) for r in drop_repeated_runs(df).collect())
     assert found == [(0, "x\n" + text), (0, "x\n" + text), (1, ""), (1, ""), (2, "")]
+
+
+def test_ids_may_be_text(spark):
+    passage = "word " * 60
+    rows = [("b", passage), ("a", "own\n" + passage), (None, "x"), (None, "y")]
+    found = drop_repeated_runs(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"] or "", r["text"]) for r in found) == [("", "x"), ("", "y"), ("a", "own\n" + passage), ("b", "")]

@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from forkline.llm.quality_rules import POLICIES, RULES, ablations, drop_low_quality, policy_mask, rule_ledger
 
 
@@ -17,8 +19,9 @@ def test_measurements_equal_a_plain_count(spark):
     rng = random.Random(3)
     texts = [None, "", " \n\t", "one", "a b c d e", "a b c d e a b c d e", "x " * 40, "é\u00a0ü 中文 # < >", "a\x1cb\x0bc"]
     texts += ["".join(rng.choice(["a", "b", "cc", "#", "\n", "! "]) + rng.choice([" ", " ", "\n", "  "]) for _ in range(rng.randint(1, 90))) for _ in range(60)]
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_words int")
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_words int").withColumns({"_words": F.lit(2), "_lines": F.lit(3)})
     for r in rule_ledger(docs).collect():
+        assert (r["_words"], r["_lines"]) == (2, 3)
         got = (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"])
         assert got == expected(texts[r["doc_id"]]), texts[r["doc_id"]]
 

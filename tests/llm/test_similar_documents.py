@@ -99,3 +99,9 @@ def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(100, 160)] + [(7, 5), (5, 5), (6, 7)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {5: 5, 6: 5, 7: 5}
+
+
+def test_columns_of_the_input_stay(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    df = spark.createDataFrame([(1, text, 7, 8), (1, text, 7, 8), (2, text, 9, 8)], "doc_id long, text string, id int, hash int")
+    assert [tuple(r) for r in drop_similar(df).collect()] == [(1, text, 7, 8)]
