@@ -14,9 +14,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from forkline.plans import payments, reservations, restaurants, reviews, search, seed, sponsorship
+from forkline.streaming import catalog as catalog_streams
 from forkline.streaming import jobs as streams
+from forkline.streaming import trending
 
-_MODULES = (seed, search, restaurants, reviews, reservations, payments, sponsorship, streams)
+_MODULES = (seed, search, restaurants, reviews, reservations, payments, sponsorship, streams, catalog_streams, trending)
 
 
 def available_jobs() -> dict[str, object]:

@@ -40,13 +40,18 @@ def _hours(restaurants: DataFrame) -> DataFrame:
     )
 
 
-def _interval(day_ts: Column) -> tuple[Column, Column]:
-    open_at = at_time_of_day(day_ts, F.col("_open_s"))
-    close_at = at_time_of_day(day_ts, F.col("_close_s"))
+def opening_interval(day_ts: Column, open_s: Column, close_s: Column) -> tuple[Column, Column]:
+    """Opening and closing moments on a day, from seconds past midnight; closing moves a day on when not after opening."""
+    open_at = at_time_of_day(day_ts, open_s)
+    close_at = at_time_of_day(day_ts, close_s)
     close_at = F.when(close_at <= open_at, F.timestamp_add("HOUR", F.lit(24), close_at)).otherwise(close_at)
     return open_at, close_at
 
 
+def _interval(day_ts: Column) -> tuple[Column, Column]:
+    return opening_interval(day_ts, F.col("_open_s"), F.col("_close_s"))
+
+
 def working_hours(books: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Opening interval on the request's date (close moves a day on when not after open)."""
     j = books.join(_hours(restaurants), "restaurant_id", "left")

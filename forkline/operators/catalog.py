@@ -154,6 +154,20 @@ def listing_tags(raw_listings: DataFrame) -> DataFrame:
     return raw_listings.select("seq", F.slice(dedupe_ignore_case(pieces), 1, LISTING_CATEGORY_CAP).alias("categories"))
 
 
+def clean_listings(raw_listings: DataFrame) -> DataFrame:
+    """Listings with a name and two finite coordinates."""
+    cleaned = raw_listings.select(
+        "seq",
+        clean_text(F.col("restaurant_name")).alias("_full"),
+        parse_finite_double(F.col("latitude")).alias("latitude"),
+        parse_finite_double(F.col("longitude")).alias("longitude"),
+        clean_text(F.col("address"), 100).alias("address"),
+        F.when(F.lower(clean_text(F.col("claimed"))) == "claimed", 1).otherwise(0).alias("sponsor_tier"),
+    )
+    cleaned = cleaned.where((F.col("_full") != "") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return cleaned.withColumn("name", F.substring("_full", 1, 100)).drop("_full")
+
+
 CATALOG_COLUMNS = [
     "position", "id", "name", "latitude", "longitude", "address", "opening_time", "closing_time",
     "media_url", "max_slots", "owner_id", "owner_name", "sponsor_tier", "categories",
@@ -177,23 +191,14 @@ def merge_catalog(raw_places: DataFrame, raw_reviews: DataFrame, raw_listings: D
         F.lit(0).alias("sponsor_tier"),
         "categories",
     )
-    lname_full = clean_text(F.col("restaurant_name"))
     listings = (
-        raw_listings.select(
-            "seq",
-            lname_full.alias("_full"),
-            parse_finite_double(F.col("latitude")).alias("latitude"),
-            parse_finite_double(F.col("longitude")).alias("longitude"),
-            clean_text(F.col("address"), 100).alias("address"),
-            F.when(F.lower(clean_text(F.col("claimed"))) == "claimed", 1).otherwise(0).alias("sponsor_tier"),
-        )
-        .where((F.col("_full") != "") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        clean_listings(raw_listings)
         .join(listing_tags(raw_listings), "seq")
         .select(
             F.lit(1).alias("src"),
             F.col("seq").alias("ord"),
-            F.substring("_full", 1, 100).alias("name"),
-            name_key(F.substring("_full", 1, 100)).alias("name_key"),
+            "name",
+            name_key(F.col("name")).alias("name_key"),
             F.lit("").alias("source_id"),
             "latitude", "longitude", "address",
             F.lit(DEFAULT_OPEN).alias("opening_time"),

@@ -64,6 +64,27 @@ def dense_number(
     )
 
 
+def running(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column, value: Column, name: str,
+    how: str = "max", own: bool = True,
+) -> DataFrame:
+    """Add ``name``: the max or sum of ``value`` over the rows of the same ``keys`` up to this one in ``order``.
+
+    Without ``own`` the row itself does not count. ``chunk`` must be non-decreasing along ``order``: the rows of one key
+    are ordered chunk by chunk, and what came before a chunk is carried over from the small table of chunk totals. So a
+    key that holds a large share of the rows is spread over as many tasks as it has chunks. ``df`` is read twice.
+    """
+    total = {"max": F.max, "sum": F.sum}[how]
+    rows = df.withColumns({"_chunk": chunk, "_value": value})
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, "_chunk").agg(total("_value").alias("_total"))
+    carried = totals.select(*keys, "_chunk", total("_total").over(before).alias("_carried"))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    rows = rows.withColumn("_inside", total("_value").over(inside)).join(carried, [*keys, "_chunk"])
+    both = F.greatest("_inside", "_carried") if how == "max" else F.coalesce("_inside", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return rows.withColumn(name, both).drop("_chunk", "_value", "_inside", "_carried")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row per key in the given ascending order (first-wins deduplication).
 

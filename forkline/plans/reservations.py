@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from forkline.operators import bookings as bk
 from forkline.operators import payments as pay
+from forkline.operators.hours_changes import NOTICE_DAYS, hours_in_force, outside_hours
+from forkline.operators.restaurants import patch_restaurants
 from forkline.operators.search import filter_nearby, with_location
-from forkline.session import new_work_dir
+from forkline.session import new_work_dir, written
 from forkline.sources.tables import read_table
 
 
@@ -210,3 +212,21 @@ def reservation_commission(
     return g.join(notices, ["restaurant_id", "month"], "left").withColumn(
         "notified_users", F.coalesce("notified_users", F.lit(0)))
 
+
+
+def hours_change_conflicts(spark: SparkSession, data_dir: str, notice_days: int = NOTICE_DAYS) -> DataFrame:
+    """Live bookings that no longer fit once owners' changes of opening hours are in force, with the valid hours."""
+    restaurants = _restaurants(spark, data_dir)
+    requests = _requests(spark, data_dir)
+    live = live_bookings(written(bk.apply_booking_log(requests, restaurants), "outcomes")).join(
+        requests.select(F.col("request_id").alias("booking_id"), "restaurant_id"), "booking_id")
+    decided, _ = patch_restaurants(restaurants, read_table(spark, data_dir, "owner_requests"), read_table(spark, data_dir, "restaurant_categories"))
+    current = hours_in_force(written(live, "live-bookings"), restaurants, decided.where(F.col("status") == "ok"), notice_days)
+    return outside_hours(current).select("booking_id", "restaurant_id", "user_id", "time_start", "opening_time", "closing_time")
+
+
+def live_bookings(outcomes: DataFrame) -> DataFrame:
+    """Bookings of the ordered log that no later request cancelled."""
+    done = outcomes.where(F.col("status") == "ok")
+    cancelled = done.where(F.col("kind") == "cancel").select("booking_id")
+    return done.where(F.col("kind") == "book").join(cancelled, "booking_id", "left_anti").select("booking_id", "user_id", "time_start", "time_end")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators import reviews as rv
+from forkline.operators.recommendations import recommend
 from forkline.session import new_work_dir, shared_dir
 from forkline.sources.tables import read_table
 
@@ -121,3 +122,8 @@ def incremental_rating_stats(spark: SparkSession, data_dir: str, out_dir: str |
     """Statistics refreshed only for restaurants touched by the review log."""
     _, _, stats = apply_review_log(spark, data_dir, out_dir or new_work_dir(spark, "review_writes"))
     return stats
+
+
+def restaurant_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` restaurants that guests of the same taste like most, for every reviewer."""
+    return recommend(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "restaurants"), k)

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators import catalog as cat
 from forkline.operators.reviews import rating_stats
+from forkline.operators.venues import resolve_venues
 from forkline.session import new_work_dir, shared_dir
 from forkline.sources.csv import export_csv, scan_csv
 from forkline.sources.tables import RAW_TABLES, read_table, table_path
@@ -29,6 +30,8 @@ SOURCE_COLUMNS = {
     "raw_reviews": ["gPlusPlaceId", "gPlusUserId", "categories", "rating", "reviewText", "unixReviewTime"],
     "raw_listings": ["restaurant_name", "latitude", "longitude", "address", "claimed", "top_tags", "cuisines", "meals", "features"],
 }
+#: Record numbers from here on are listings, those below are places.
+LISTING_RECORDS = 1 << 62
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1)
 
 # Outer whitespace as Python's str.strip() sees it, as an RE2 character class.
@@ -264,3 +267,20 @@ def seed_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }
     rows = [(name, export_csv(df, os.path.join(out_dir, name))) for name, df in files.items()]
     return spark.createDataFrame(rows, "file string, data_rows bigint")
+
+
+def venue_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The venue of every usable place and listing record, named by its first record, with the number of records."""
+    places = cat.clean_places(read_table(spark, data_dir, "raw_places")).withColumn("record", F.col("seq"))
+    listings = cat.clean_listings(read_table(spark, data_dir, "raw_listings")).withColumn("source_id", F.lit(""))
+    # Listings are numbered after all places.
+    listings = listings.withColumn("record", F.col("seq") + F.lit(LISTING_RECORDS))
+    columns = ["record", "name", "source_id", "latitude", "longitude"]
+    found = resolve_venues(places.select(*columns).unionByName(listings.select(*columns)))
+
+    def named(record: str, prefix: str) -> list[Column]:
+        listing = F.col(record) >= LISTING_RECORDS
+        return [F.when(listing, "listing").otherwise("place").alias(f"{prefix}source"),
+                F.when(listing, F.col(record) - F.lit(LISTING_RECORDS)).otherwise(F.col(record)).alias(f"{prefix}seq")]
+
+    return found.select(*named("record", ""), *named("venue", "venue_"), "members")
