@@ -29,8 +29,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm.components import components
 from forkline.llm.tables import unused, written
+from forkline.operators.graph import components
 from forkline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -182,7 +182,8 @@ def _regions(classes: DataFrame) -> DataFrame:
 
 def _compare_with_centres(members: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """Links of classes with the centre of one of their regions, as ``a`` and ``b``."""
-    pairs = members.where("name <> centre").select("name", "centre").distinct()
+    # Written, so that Spark knows its size and need not shuffle all sets for few pairs.
+    pairs = written(members.where("name <> centre").select("name", "centre").distinct(), "similar-pairs")
     one, two = (classes.select(F.col("name").alias(c), F.struct("size", "shared").alias(f"{c}_set")) for c in ("name", "centre"))
     compared = pairs.join(one, "name").join(two, "centre").withColumn("both", F.size(F.array_intersect("name_set.shared", "centre_set.shared")))
     union = F.col("name_set.size") + F.col("centre_set.size") - F.col("both")
@@ -270,7 +271,7 @@ def _links(classes: DataFrame, similarity: int) -> DataFrame:
         found = _compare_with_centres(left.where("outsider").join(outside, "region"), classes, similarity)
         links = components(links.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
         left = _divided(left.select("region", "name"), links)
-    blocks = _blocks(left.select("largest", "name", "component", "outsider").distinct())
+    blocks = written(_blocks(left.select("largest", "name", "component", "outsider").distinct()), "similar-blocks")
     edges = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
     return edges.unionByName(_compare_blocks(blocks.join(classes.select("name", "size", "shared"), "name"), similarity))
 

@@ -1,20 +1,12 @@
-"""Intermediate tables that several later steps read."""
+"""Intermediate tables that several later steps read, and free column names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from forkline.session import new_work_dir
+from forkline.session import written
 
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return it as read from there.
-
-    The rows are then neither computed again nor lost with an executor.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["unused", "written"]
 
 
 def unused(df: DataFrame, name: str) -> str:
