@@ -182,9 +182,14 @@ def _regions(classes: DataFrame) -> DataFrame:
 
 def _compare_with_centres(members: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """Links of classes with the centre of one of their regions, as ``a`` and ``b``."""
-    # Written, so that Spark knows its size and need not shuffle all sets for few pairs.
-    pairs = written(members.where("name <> centre").select("name", "centre").distinct(), "similar-pairs")
+    sizes = classes.select("name", "size", F.size("shared").alias("held"))
+    pairs = members.where("name <> centre").select("name", "centre").distinct().join(sizes, "name")
+    pairs = pairs.join(sizes.toDF("centre", "centre_size", "centre_held"), "centre")
+    most = F.least("held", "centre_held")
+    # Sizes alone rule out many pairs before any sets are shuffled. Written, so that Spark knows how few are left.
+    pairs = written(pairs.where(100 * most >= similarity * (F.col("size") + F.col("centre_size") - most)).select("name", "centre"), "similar-pairs")
     one, two = (classes.select(F.col("name").alias(c), F.struct("size", "shared").alias(f"{c}_set")) for c in ("name", "centre"))
+    two = two.join(pairs.select("centre").distinct(), "centre", "left_semi")
     compared = pairs.join(one, "name").join(two, "centre").withColumn("both", F.size(F.array_intersect("name_set.shared", "centre_set.shared")))
     union = F.col("name_set.size") + F.col("centre_set.size") - F.col("both")
     return compared.where(100 * F.col("both") >= similarity * union).select(F.col("name").alias("a"), F.col("centre").alias("b"))
