@@ -153,12 +153,17 @@ def filter_nearby(docs: DataFrame, lat: float, lon: float, radius_m: float) -> D
 
 
 def match_name_text(docs: DataFrame, text: str) -> DataFrame:
-    """Documents whose name holds every query token, with a BM25 ``score`` over the whole corpus.
+    """Documents whose name holds every query token, with a BM25 ``score`` over the whole corpus."""
+    return match_text(docs, F.col("name"), text).withColumn("score", F.round("score", 6))
+
+
+def match_text(docs: DataFrame, field: Column, text: str) -> DataFrame:
+    """Documents whose ``field`` holds every token of ``text``, with its unrounded BM25 ``score`` over the whole corpus.
 
     Term weights reach the matched documents through an equi-join on the term,
-    and each document's score is the sum of its per-term parts.
+    and each document's score is the sum of its per-term parts. A null field has no tokens.
     """
-    tokenized = with_name_tokens(docs)
+    tokenized = docs.withColumn("_tokens", tokens(F.coalesce(field, F.lit(""))))
     n_docs, avg_len = corpus_stats(tokenized)
     spark = docs.sparkSession
     q = spark.range(1).select(F.array_distinct(tokens(F.lit(text))).alias("terms"))
@@ -170,10 +175,27 @@ def match_name_text(docs: DataFrame, text: str) -> DataFrame:
     parts = matched.select("id", "_tokens", "_norm", F.explode(F.array_distinct("_tokens")).alias("term")).join(weights, "term")
     f = F.size(F.filter(F.col("_tokens"), lambda x: x == F.col("term"))).cast("double")
     part = F.col("_idf") * f * F.lit(BM25_K1 + 1) / (f + F.col("_norm"))
-    scores = parts.groupBy("id").agg(F.round(F.sum(part), 6).alias("score"))
+    scores = parts.groupBy("id").agg(F.sum(part).alias("score"))
     return matched.drop("_tokens", "_norm").join(scores, "id")
 
 
+def match_address_and_categories(docs: DataFrame, address: str | None = None, categories: str | None = None) -> DataFrame:
+    """Documents whose address and categories hold every token of the given texts, with their added BM25 ``score``.
+
+    A document's categories count as one text of separate words, repeats included. Null and blank texts are not
+    searched for; without any text nothing matches.
+    """
+    fields = {"address": (F.col("address"), address), "categories": (F.array_join("categories", " "), categories)}
+    given = [(field, text) for field, text in fields.values() if text and text.strip()]
+    if not given:
+        return docs.where(F.lit(False)).withColumn("score", F.lit(0.0))
+    matches = match_text(docs, *given[0])
+    for field, text in given[1:]:
+        other = match_text(docs, field, text).select("id", F.col("score").alias("_other"))
+        matches = matches.join(other, "id").withColumn("score", F.col("score") + F.col("_other")).drop("_other")
+    return matches.withColumn("score", F.round("score", 6))
+
+
 def search(
     docs: DataFrame,
     category: str | None = None,

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from forkline.operators import bookings as bk
 from forkline.operators import payments as pay
 from forkline.operators.hours_changes import NOTICE_DAYS, hours_in_force, outside_hours
+from forkline.operators.monthly_report import booking_counts, monthly_report
 from forkline.operators.restaurants import patch_restaurants
 from forkline.operators.search import filter_nearby, with_location
+from forkline.plans.sponsorship import charged_sponsorships
 from forkline.session import new_work_dir, written
 from forkline.sources.tables import read_table
 
@@ -212,6 +214,11 @@ def reservation_commission(
     return g.join(notices, ["restaurant_id", "month"], "left").withColumn(
         "notified_users", F.coalesce("notified_users", F.lit(0)))
 
+def restaurant_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's bookings, guests, refusals, cancellations, guest payments and sponsorship costs by month."""
+    outcomes = written(reservation_outcomes(spark, data_dir), "outcomes")
+    return monthly_report(_restaurants(spark, data_dir), booking_counts(outcomes, _requests(spark, data_dir)),
+                          charged_sponsorships(spark, data_dir))
 
 
 def hours_change_conflicts(spark: SparkSession, data_dir: str, notice_days: int = NOTICE_DAYS) -> DataFrame:
