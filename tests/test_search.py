@@ -1,6 +1,7 @@
 import math
 import os
 import re
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from forkline.operators import search as srch
 from forkline.operators import search_batch
 from forkline.plans import search as jobs
+from forkline.session import shared_dir
 
 R = 6371008.7714
 TOKEN = re.compile(r"[\w]+(?:['’][\w]+)*")
@@ -188,3 +190,20 @@ def test_batch_search_far_pages_and_dotted_capitals(spark):
     pages, totals = search_batch.answer(requests, docs)
     assert [(r["request_id"], r["id"]) for r in pages.collect()] == [(1, 1)]
     assert {r["request_id"]: r["total"] for r in totals.collect()} == {1: 1, 2: 1}
+
+
+def test_batch_search_stores_pages_and_not_all_matches(spark, tmp_path):
+    """Many different circles around one crowded place, each with a page of two."""
+    here = spark.range(1, 2001).selectExpr(
+        "id", "concat('Tasca ', id) name", "38.7 latitude", "-9.1 longitude", "'Rua' address", "cast(null as string) media_url",
+        "5 max_slots", "1L owner_id", "'admin' owner_name", "0 sponsor_tier")
+    docs = srch.search_documents(here, spark.createDataFrame([], "id long, restaurant_id long, category string"))
+    requests = spark.range(400).selectExpr(
+        "id request_id", "1 page", "2 page_size", "cast(null as string) category", "cast(null as string) name_prefix",
+        "cast(null as string) full_name", "38.7 latitude", "-9.1 longitude", "1000.0 + id radius_meters")
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = {f for f in folder.rglob("*") if f.is_file()}
+    pages, totals = search_batch.answer(requests, docs)
+    assert {(r["rank"], r["id"]) for r in pages.collect()} == {(1, 1), (2, 2)} and pages.count() == 800
+    assert {r["total"] for r in totals.collect()} == {2000}
+    assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before) < 2_000_000
