@@ -3,11 +3,13 @@
 import datetime as dt
 import json
 import os
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from forkline.operators import payments as pay
 from forkline.plans import payments, restaurants, reviews, search, sponsorship
 from forkline.streaming.jobs import search_index_sync
 from tests.test_search import _docs, _hav, brute_force
@@ -255,3 +257,20 @@ def test_receipt_mails_and_their_outbox(spark, sf001, tmp_path):
     mails = spark.read.parquet(str(tmp_path / "outbox")).collect()
     sent = sorted((r["user_email"], r["lines"]) for r in found.values() if r["status"] == "ok")
     assert sorted((m["recipient"], m["body"].count("<tr><td>")) for m in mails) == sent
+
+
+def test_statements_of_a_user_with_many_receipts_take_little_room(spark, tmp_path):
+    """Two users get a mail for nearly every receipt; each statement repeats the one before it."""
+    receipts = spark.range(900).selectExpr(
+        "id % 3 div 2 user_id", "concat('Table ', id) payment_description", "10.0D * id amount", "'success' current_payment_status",
+        "'reservation' payment_type", "timestamp_ntz'2026-03-01 10:00:00' created_at", "if(id % 10 = 0, null, concat(id, '@x')) recipient",
+        "cast(row_number() over (partition by id % 3 div 2 order by id) as int) lines")
+    pay.statement_mails(receipts, stretch=100).write.options(**payments.OUTBOX_PAGES).parquet(str(tmp_path / "outbox"))
+    mails = {r["recipient"]: r["body"] for r in spark.read.parquet(str(tmp_path / "outbox")).collect()}
+    assert len(mails) == 810
+    for recipient, body in mails.items():
+        last = int(recipient.split("@")[0])
+        own = [i for i in range(last + 1) if i % 3 // 2 == last % 3 // 2]
+        assert re.findall(r"<tr><td>Table (\d+)</td>", body) == [str(i) for i in own] and body.endswith("</tr></table>")
+    size = sum(f.stat().st_size for f in (tmp_path / "outbox").glob("*.parquet"))
+    assert size * 50 < sum(map(len, mails.values()))
