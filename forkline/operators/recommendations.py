@@ -10,6 +10,8 @@ from forkline.session import written
 LIKED = 4
 #: Likes of one user that a task pairs with as many others of the same user.
 TILE = 500
+#: Neighbours of a restaurant that are looked up together.
+SHELF = 16
 
 
 def restaurant_similarity(likes: DataFrame, tile: int = TILE) -> DataFrame:
@@ -36,7 +38,8 @@ def recommend(reviews: DataFrame, restaurants: DataFrame, k: int = 10, tile: int
 
     A candidate exists, was never reviewed by the user and is similar to a restaurant the user likes; its score is the
     highest such similarity, reached first (by id) for ``because_id``. Of a liked restaurant's neighbours only the best
-    ``k`` and as many more as the user has reviewed can matter, so no more are joined.
+    ``k`` and as many more as the user has reviewed can matter. They are looked up by shelves of places in the order of
+    similarity, so the fans of a popular restaurant never meet all of its neighbours.
     """
     seen = written(reviews.groupBy("user_id", "restaurant_id").agg(F.max("rating").alias("rating")), "reviewed")
     likes = seen.where(F.col("rating") >= LIKED).select("user_id", "restaurant_id")
@@ -45,7 +48,9 @@ def recommend(reviews: DataFrame, restaurants: DataFrame, k: int = 10, tile: int
     neighbours = restaurant_similarity(likes, tile).join(known, "b", "left_semi").withColumn("place", F.row_number().over(nearest))
     counts = seen.groupBy("user_id").agg(F.count("*").alias("reviewed"))
     asking = likes.join(counts, "user_id").select("user_id", "reviewed", F.col("restaurant_id").alias("a"))
-    found = asking.join(written(neighbours, "neighbours"), "a").where(F.col("place") <= F.col("reviewed") + k)
+    shelved = written(neighbours.withColumn("shelf", F.floor((F.col("place") - 1) / SHELF)), "neighbours")
+    asking = asking.withColumn("shelf", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("reviewed") + k - 1) / SHELF))))
+    found = asking.join(shelved, ["a", "shelf"]).where(F.col("place") <= F.col("reviewed") + k)
     best = found.groupBy("user_id", F.col("b").alias("restaurant_id")).agg(F.max(F.struct("similarity", -F.col("a"))).alias("best"))
     best = best.join(seen.select("user_id", "restaurant_id"), ["user_id", "restaurant_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.desc("best.similarity"), "restaurant_id")
