@@ -19,8 +19,10 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -35,7 +37,7 @@ TEXTS = 200
 #: A run of Latin letters and the marks after it.
 LETTERS_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?%&#*$]*)")
 #: Control characters that Python takes for white space and tokenizers don't.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class WordEncoder:
@@ -71,13 +73,15 @@ class WordEncoder:
 
     def _join(self, words: list[str]) -> list[bytes]:
         found = list(map(LETTERS_AND_MARKS.fullmatch, words))
-        known = iter(self.parts.encode([[m[1].lower(), m[2]] if m[2] else [m[1].lower()] for m in found if m]))
+        letters = [m[1].lower() if m else "" for m in found]
+        marks = [m[2] if m else "" for m in found]
+        ids = self.parts.learn({*letters, *marks} - {""})
         others = iter(self._ids([w for w, m in zip(words, found, strict=True) if not m]))
-        return [next(known if m else others) for m in found]
+        return [(ids[a] + ids[b] if b else ids[a]) if a else next(others) for a, b in zip(letters, marks, strict=True)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as 32-bit integers; a null text has none."""
-        return self.words.encode([(re.split("[ \\n]+", t) if SEPARATORS.search(t) else t.split()) if t else [] for t in texts])
+        return self.words.encode([(re.split("[ \\n]+", t) if any(c in t for c in SEPARATORS) else t.split()) if t else [] for t in texts])
 
 
 @cache
@@ -92,20 +96,24 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     ``ids_crc32`` is the checksum of its little-endian 32-bit ids. A null text is empty and gives one end id.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, width = np.array([END_ID], np.int32).tobytes(), 4 * size
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
-                part = batch.iloc[at : at + TEXTS]
+                part = batch.slice(at, TEXTS)  # only these texts become Python strings
                 rows = []
-                for doc, ids in zip(part["doc_id"], _encoder(tokenizer_file).encode(part["text"].tolist()), strict=True):
+                for doc, ids in enumerate(_encoder(tokenizer_file).encode(part["text"].to_pylist())):
                     ids += end
                     rows += [(doc, k // width, k // 4, len(b := ids[k : k + width]) // 4, zlib.crc32(b)) for k in range(0, len(ids), width)]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    texts = docs.select(F.col("doc_id").cast("string"), "text")
-    pieces = texts.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
-    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+                doc, piece, *others = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(doc)), pa.array(piece, pa.int32()), *(pa.array(o, pa.int64()) for o in others)],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType)])
+    for name, kind in (("piece", IntegerType()), ("start", LongType()), ("length", LongType()), ("ids_crc32", LongType())):
+        schema.add(name, kind)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def plan_best_fit(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> pd.DataFrame:

@@ -20,10 +20,15 @@ class WordTable:
         self.segment = segment
         self.ids: dict[str, bytes] = {}
 
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each word list, joined by position, as 32-bit integers."""
+    def learn(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The table with the ids of at least these words."""
         if len(self.ids) > TABLE_WORDS:
             self.ids = {}
-        new = list(set(chain.from_iterable(texts)).difference(self.ids))
+        new = list(set(words).difference(self.ids))
         self.ids.update(zip(new, self.segment(new), strict=True))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
+        return self.ids
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each word list, joined by position, as 32-bit integers."""
+        ids = self.learn(chain.from_iterable(texts))
+        return [b"".join(map(ids.__getitem__, words)) for words in texts]
