@@ -207,3 +207,21 @@ def test_batch_search_stores_pages_and_not_all_matches(spark, tmp_path):
     assert {(r["rank"], r["id"]) for r in pages.collect()} == {(1, 1), (2, 2)} and pages.count() == 800
     assert {r["total"] for r in totals.collect()} == {2000}
     assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before) < 2_000_000
+
+
+def test_batch_search_in_turns_moves_no_index_entries(spark, sf001, monkeypatch):
+    ok = srch.normalize_search_requests(spark.read.parquet(os.path.join(sf001, "search_requests.parquet"))).where("status = 'ok'")
+    docs = jobs.documents(spark, sf001)
+    at_once = [sorted(map(str, df.collect())) for df in search_batch.answer(ok, docs)]
+    plans, matches = [], search_batch._matches
+
+    def seen(q, d):
+        found = matches(q, d)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(search_batch, "_matches", seen)
+    monkeypatch.setattr(search_batch, "QUERIES_AT_ONCE", 100)
+    assert [sorted(map(str, df.collect())) for df in search_batch.answer(ok, docs)] == at_once
+    assert len(plans) > 2
+    assert not any(re.search(r"hashpartitioning\((cell|kind|key)#", p) for p in plans)
