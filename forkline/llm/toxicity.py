@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from forkline.sources.tables import read_table
 
 #: Texts the classifier is fitted on, drawn by a hash of their content, half of them labelled toxic where there are enough.
 SAMPLE = 4000
+#: Texts that are Python strings at once while they are scored, which bounds the memory of a worker.
+TEXTS = 200
 #: Common terms of abuse. Terms that a corpus uses besides are learned from its labels.
 INSULTS = frozenset(
     "bastard bitch clown creep disgusting dumb fool freak garbage idiot imbecile jerk loser moron pathetic pig retard "
@@ -143,14 +146,20 @@ def fit(texts: Iterable[str | None], labels: np.ndarray) -> dict[str, float]:
     return fit_linear(own, label_model(votes), sorted(INSULTS.union(terms)))
 
 
+def scores(texts: pa.Array, weights: dict[str, float]) -> np.ndarray:
+    """Chance from 0 to 1 that each text is toxic; a null text is empty."""
+    terms, base = {t: w for t, w in weights.items() if t}, weights[""]
+    few = (texts.slice(at, TEXTS).to_pylist() for at in range(0, len(texts), TEXTS))
+    odds = np.array([base + sum(terms[t] for t in features(x).intersection(terms)) for part in few for x in part], float)
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
 def toxicity_score(text: Column | str, weights: dict[str, float]) -> Column:
     """Chance from 0 to 1 that a text is toxic; a null text is empty."""
-    terms, base = {t: w for t, w in weights.items() if t}, weights[""]
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        odds = np.array([base + sum(terms[t] for t in features(x).intersection(terms)) for x in texts])
-        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(scores(texts, weights))
 
     return score(text)
 

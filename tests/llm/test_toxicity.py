@@ -1,9 +1,11 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from forkline.llm.toxicity import drop_toxic, features, fit_on, held_out, toxicity_score, without_copies
+from forkline.llm.toxicity import drop_toxic, features, fit_on, held_out, scores, toxicity_score, without_copies
 
 
 def corpus(n=1500):
@@ -47,3 +49,14 @@ def test_only_real_copies_are_left_out():
     labels = np.array([0] * 100 + [1] * 10)
     assert without_copies([features(t) for t in texts + copies], labels) == list(range(10, 110))
     assert without_copies([set(), set("a")], np.array([0, 0])) == [0, 1]
+
+
+def test_scoring_holds_few_texts_as_strings_at_once():
+    texts = pa.array([f"{k} " + "plain words " * 400 for k in range(3000)] + [None, "you idiot, you moron"])
+    weights = {"": -4.0, "idiot": 3.0, "moron": 3.0}
+    tracemalloc.start()
+    found = scores(texts, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found > 0.5).nonzero()[0].tolist() == [3001]
+    assert peak < texts.nbytes / 4

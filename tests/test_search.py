@@ -209,10 +209,18 @@ def test_batch_search_stores_pages_and_not_all_matches(spark, tmp_path):
     assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before) < 2_000_000
 
 
-def test_batch_search_in_turns_moves_no_index_entries(spark, sf001, monkeypatch):
-    ok = srch.normalize_search_requests(spark.read.parquet(os.path.join(sf001, "search_requests.parquet"))).where("status = 'ok'")
-    docs = jobs.documents(spark, sf001)
+def test_batch_search_in_turns_moves_no_index_entries(spark, monkeypatch):
+    rest = spark.range(1, 301).selectExpr(
+        "id", "concat(if(id % 3 = 0, 'Tasca ', 'Bar '), id % 7) name", "38.7 + id / 1e4 latitude", "-9.1 longitude", "'Rua' address",
+        "cast(null as string) media_url", "5 max_slots", "1L owner_id", "'admin' owner_name", "0 sponsor_tier")
+    cats = spark.range(1, 301).selectExpr("id", "id restaurant_id", "concat('c', id % 4) category")
+    docs = srch.search_documents(rest, cats)
+    ok = spark.range(60).selectExpr(
+        "id request_id", "1 + int(id % 2) page", "5 page_size", "if(id % 5 = 0, concat('c', id % 4), null) category",
+        "if(id % 3 = 0, concat('t*', id % 7), null) name_prefix", "if(id % 3 = 1, concat('bar ', id % 7), null) full_name",
+        "if(id % 3 = 2, 38.71, null) latitude", "if(id % 3 = 2, -9.1, null) longitude", "if(id % 3 = 2, 100.0 * id, null) radius_meters")
     at_once = [sorted(map(str, df.collect())) for df in search_batch.answer(ok, docs)]
+    assert len(at_once[0]) > 100 and len(at_once[1]) == 60
     plans, matches = [], search_batch._matches
 
     def seen(q, d):
@@ -221,7 +229,7 @@ def test_batch_search_in_turns_moves_no_index_entries(spark, sf001, monkeypatch)
         return found
 
     monkeypatch.setattr(search_batch, "_matches", seen)
-    monkeypatch.setattr(search_batch, "QUERIES_AT_ONCE", 100)
+    monkeypatch.setattr(search_batch, "QUERIES_AT_ONCE", 25)
     assert [sorted(map(str, df.collect())) for df in search_batch.answer(ok, docs)] == at_once
     assert len(plans) > 2
     assert not any(re.search(r"hashpartitioning\((cell|kind|key)#", p) for p in plans)
