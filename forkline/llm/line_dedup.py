@@ -108,13 +108,16 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, gone: pd.Series) -> pd.Series:
-        return pd.Series([t if g is None else _without(t, g) for t, g in zip(texts, gone, strict=True)], dtype=object)
+        return pd.Series([None if g is None else _without(t, g) for t, g in zip(texts, gone, strict=True)], dtype=object)
 
+    # Else Spark pushes filters on the new text below this step, and each task cuts its texts twice in twice the workers.
+    cut = cut.asNondeterministic()
     gone = repeated_runs(docs, min_words)
     gone = gone.select(F.col("doc_id").alias("_id"), F.col("_hash").alias("_text"), "_gone")
     rows = docs.select(F.struct("*").alias("_doc"), F.xxhash64("text").alias("_key"))
     rows = rows.join(gone, F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left")
-    text: Column = F.when(F.col("_gone").isNotNull(), cut("_doc.text", "_gone")).otherwise(F.col("_doc.text"))
+    loses = F.col("_gone").isNotNull()
+    text: Column = F.when(loses, cut(F.when(loses, F.col("_doc.text")), "_gone")).otherwise(F.col("_doc.text"))
     columns = [text.alias("text") if c == "text" else F.col(f"_doc.`{c}`") for c in docs.columns if c != "removed_lines"]
     return rows.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
 

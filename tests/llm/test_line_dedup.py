@@ -65,3 +65,12 @@ def test_ids_may_be_text(spark):
     rows = [("b", passage), ("a", "own\n" + passage), (None, "x"), (None, "y")]
     found = drop_repeated_runs(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert sorted((r["doc_id"] or "", r["text"]) for r in found) == [("", "x"), ("", "y"), ("a", "own\n" + passage), ("b", "")]
+
+
+def test_a_filter_on_the_new_text_cuts_no_text_twice(spark, capsys):
+    passage = "word " * 60
+    df = spark.createDataFrame([(1, "own\n" + passage), (2, passage), (3, passage + "\nmine"), (4, None)], "doc_id long, text string")
+    left = drop_repeated_runs(df).where("removed_lines = 0 or trim(text) <> ''")
+    left.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, "own\n" + passage), (3, "mine"), (4, None)]
