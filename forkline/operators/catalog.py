@@ -129,7 +129,7 @@ def place_categories(raw_reviews: DataFrame) -> DataFrame:
     Tags are deduplicated per (place, tag) before the shuffle, so a place holding
     a large share of reviews ships at most one row per distinct tag per task.
     """
-    tags = raw_reviews.select(
+    tags = raw_reviews.where(F.col("categories") != "").select(
         clean_id(F.col("gPlusPlaceId")).alias("source_id"),
         F.explode(split_tags(F.col("categories"))).alias("tag"),
     ).where(F.col("source_id") != "")
@@ -265,15 +265,16 @@ _MAX_EPOCH = 253402300799   # 9999-12-31 23:59:59
 
 def clean_reviews(raw_reviews: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Rating 1..5 (default 3 before clamping), comment with default, epoch to timestamp."""
-    r = parse_finite_double(F.col("rating"))
+    # Each number is parsed in a step of its own, as the conditions below name it several times.
+    parsed = raw_reviews.withColumns({"_rating": parse_finite_double(F.col("rating")), "_time": parse_finite_double(F.col("unixReviewTime"))})
+    r, t = F.col("_rating"), F.col("_time")
     rating = F.when(r.isNull(), F.lit(3)).otherwise(F.least(F.greatest(r, F.lit(1.0)), F.lit(5.0)).cast("int"))
     comment = clean_text(F.col("reviewText"), 100)
     comment = F.when(comment == "", F.lit("No comment")).otherwise(comment)
-    t = parse_finite_double(F.col("unixReviewTime"))
     t_ok = t.isNotNull() & (t >= _MIN_EPOCH) & (t < _MAX_EPOCH + 1)
     created = F.when(t_ok, epoch_seconds_to_ntz(F.when(t_ok, t).cast("long")))
     created = F.coalesce(created, ntz_literal(as_of))
-    return raw_reviews.select("seq", rating.cast("int").alias("rating"), comment.alias("comment"), created.alias("created_at"))
+    return parsed.select("seq", rating.cast("int").alias("rating"), comment.alias("comment"), created.alias("created_at"))
 
 
 def resolve_reviews(
@@ -296,12 +297,14 @@ def resolve_reviews(
     place_ids = catalog.where(F.col("source_id") != "").select(
         F.col("source_id").alias("_place_src"), F.col("id").alias("_rid")).distinct()
     user_ids = user_crosswalk(users).select(F.col("source_id").alias("_user_src"), F.col("user_id").alias("_uid"))
+    if orphans == "fallback":
+        # Numbered before the joins, which keep each row once: numbering reads its input twice.
+        ids = dense_number(ids, ["seq"], seq_bucket("seq"), name="_n")
     r = ids.join(place_ids, "_place_src", "left").join(user_ids, "_user_src", "left")
     if orphans == "drop":
         r = r.where(F.col("_rid").isNotNull() & F.col("_uid").isNotNull()).select(
             "seq", F.col("_rid").alias("restaurant_id"), F.col("_uid").alias("user_id"))
     else:
-        r = dense_number(r, ["seq"], seq_bucket("seq"), name="_n")
         n_cat = catalog.select(F.count(F.lit(1))).scalar()
         n_usr = users.select(F.count(F.lit(1))).scalar()
         r = r.withColumn("_cpos", F.when(n_cat > 0, F.pmod(F.col("_n") - 1, F.greatest(n_cat, F.lit(1))) + 1))
@@ -317,9 +320,13 @@ def resolve_reviews(
     return r.join(cleaned, "seq").select("seq", "restaurant_id", "user_id", "rating", "comment", "created_at")
 
 
-def seed_review_table(resolved: DataFrame) -> DataFrame:
-    """First review per (restaurant, user) by seq, numbered densely by seq."""
-    first = first_per_key(resolved, ["restaurant_id", "user_id"], ["seq"])
+def first_reviews(resolved: DataFrame) -> DataFrame:
+    """First review per (restaurant, user) by seq."""
+    return first_per_key(resolved, ["restaurant_id", "user_id"], ["seq"])
+
+
+def seed_review_table(first: DataFrame) -> DataFrame:
+    """The first reviews numbered densely by seq. ``first`` is read twice, so it should be stored."""
     numbered = dense_number(first, ["seq"], seq_bucket("seq"), name="review_id")
     return numbered.select("review_id", "restaurant_id", "user_id", "comment", "rating", "created_at", "seq")
 

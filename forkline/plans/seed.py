@@ -169,10 +169,9 @@ def resolved_source_reviews(
 
 
 def seed_reviews(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    # The resolved reviews are deduplicated and then numbered, which reads them twice.
     """First review per resolved (restaurant, user), numbered densely by file order."""
-    resolved = resolved_source_reviews(spark, data_dir, "fallback", as_of).checkpoint(eager=True)
-    return cat.seed_review_table(resolved).drop("seq")
+    first = cat.first_reviews(resolved_source_reviews(spark, data_dir, "fallback", as_of)).checkpoint(eager=True)
+    return cat.seed_review_table(first).drop("seq")
 
 
 def demo_bookings(spark: SparkSession, data_dir: str, n: int | None = None, domain: str = DEFAULT_DOMAIN) -> DataFrame:
@@ -206,11 +205,12 @@ def build_seed_tables(
     users = _materialize(cat.app_users(read_table(spark, data_dir, "raw_users"), domain), os.path.join(out_dir, "_users"))
     catalog = _materialize(_catalog(spark, data_dir), os.path.join(out_dir, "_catalog"))
     resolved = cat.resolve_reviews(read_table(spark, data_dir, "raw_reviews"), users, catalog, as_of, "fallback")
+    first = _materialize(cat.first_reviews(resolved), os.path.join(out_dir, "_reviews"))
     tables = {
         "app_user": users.select("user_id", "username", "email"),
         "restaurants": catalog.select(*[c for c in cat.CATALOG_COLUMNS if c not in ("position", "categories")]),
         "restaurant_categories": cat.catalog_categories(catalog),
-        "review": cat.seed_review_table(resolved).drop("seq"),
+        "review": cat.seed_review_table(first).drop("seq"),
     }
     written = {}
     for name, df in tables.items():

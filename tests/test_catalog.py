@@ -117,6 +117,19 @@ def test_seed_reviews_first_wins(spark, sf001):
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_reviews_are_looked_up_once(spark, capsys):
+    columns = "seq long, gPlusPlaceId string, gPlusUserId string, rating string, reviewText string, unixReviewTime string"
+    raw = spark.createDataFrame([(4, "p2", "u1", "5", "good", "0"), (7, "?", "u2", None, None, None), (9, "p1", None, "1", "bad", "60")], columns)
+    users = spark.createDataFrame([("u1", 11, 1), ("u2", 12, 2)], "source_id string, user_id long, n long")
+    catalog = spark.createDataFrame([("p1", 21, 1), ("p2", 22, 2)], "source_id string, id long, position long")
+    found = cat.resolve_reviews(raw, users, catalog, dt.datetime(2026, 7, 1))
+    found.explain()
+    # By place, by user, and the stand-ins for both.
+    assert capsys.readouterr().out.count("LeftOuter") == 4
+    rows = sorted((r["seq"], r["restaurant_id"], r["user_id"], r["rating"], r["comment"]) for r in found.collect())
+    assert rows == [(4, 22, 11, 5, "good"), (7, 22, 12, 3, "No comment"), (9, 21, 11, 1, "bad")]
+
+
 def test_dense_number_by_time_ignores_session_zone(spark):
     from forkline.operators.ordering import time_bucket
 
