@@ -33,7 +33,9 @@ from forkline.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Texts handled at once, which bounds the memory of a worker.
-TEXTS = 200
+TEXTS = 50
+#: Whole words to remember where their parts are remembered too, from which they are put together at little cost.
+JOINED_WORDS = 150_000
 #: A run of Latin letters and the marks after it.
 LETTERS_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?%&#*$]*)")
 #: Control characters that Python takes for white space and tokenizers don't.
@@ -58,7 +60,8 @@ class WordEncoder:
         self.closing = np.array([bool(end) and (p or "").endswith(end) for p in pieces])
         self.parts = WordTable(self._part_ids)
         probe = ["Stra\u00dfe.,", "\u00c9COLE!!", "it;", "A", "don#*", "queasuemi\u00f1?", "x<y"]
-        self.words = WordTable(self._join if end and self._join(probe) == list(self._ids(probe)) else self._ids)
+        joins = end and self._join(probe) == list(self._ids(probe))
+        self.words = WordTable(self._join, JOINED_WORDS) if joins else WordTable(self._ids)
 
     def _ids(self, words: list[str]) -> Iterator[bytes]:
         encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)

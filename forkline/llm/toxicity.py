@@ -11,7 +11,8 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -49,8 +50,8 @@ def features(text: str | None) -> set[str]:
     return words | {w[:n] + "*" for n in BEGINNINGS for w in words if len(w) > n}
 
 
-def without_copies(texts: list[set[str]], labels: np.ndarray) -> list[int]:
-    """Positions of texts to learn terms from: one of each group that shares at least ``COPY`` of its features.
+def without_copies(texts: list[Collection[str]], labels: np.ndarray) -> list[int]:
+    """Positions of texts, given as distinct features, to learn terms from: one of each group that shares at least ``COPY`` of its features.
 
     Else the words of a text that was copied many times would look as telling as the abuse in it. Toxic texts come
     first, so none gives way to a clean one. Texts are compared where they agree in a band of least hashes.
@@ -58,14 +59,14 @@ def without_copies(texts: list[set[str]], labels: np.ndarray) -> list[int]:
     factors = np.random.default_rng(5).integers(1, 1 << 63, BANDS * BAND, np.uint64) | np.uint64(1)
     kept, bands = [], defaultdict(list)
     for k in np.argsort(-labels, kind="stable").tolist():
-        own = texts[k]
+        own = set(texts[k])
         ids = np.fromiter((zlib.crc32(t.encode("utf-8", "replace")) + 1 for t in own), np.uint64, len(own))
         mixed = ids[None, :] * factors[:, None]
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         least = mixed.min(axis=1, initial=np.iinfo(np.uint64).max).reshape(BANDS, BAND)
         keys = [(n, band.tobytes()) for n, band in enumerate(least)]
         near = {j for key in keys for j in bands.get(key, ())}
-        if any(len(own & texts[j]) >= COPY * len(own | texts[j]) for j in near):
+        if any(len(own.intersection(texts[j])) >= COPY * len(own.union(texts[j])) for j in near):
             continue
         kept.append(k)
         for key in keys:
@@ -73,11 +74,10 @@ def without_copies(texts: list[set[str]], labels: np.ndarray) -> list[int]:
     return sorted(kept)
 
 
-def telling_terms(texts: list[set[str]], labels: np.ndarray) -> list[str]:
+def telling_terms(texts: list[Collection[str]], labels: np.ndarray) -> list[str]:
     """Features found in more toxic texts than chance explains, the most telling first."""
-    toxic, clean = Counter(), Counter()
-    for own, label in zip(texts, labels, strict=True):
-        (toxic if label else clean).update(own)
+    toxic = Counter(chain.from_iterable(compress(texts, labels)))
+    clean = Counter(t for t in chain.from_iterable(compress(texts, labels == 0)) if t in toxic)
     share, found = labels.mean() if len(labels) else 0.0, {}
     needed = math.log(len(toxic) + 1) + 2
     for term, n in toxic.items():
@@ -109,7 +109,7 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
     return posterior
 
 
-def fit_linear(texts: list[set[str]], target: np.ndarray, terms: list[str], steps: int = 400) -> dict[str, float]:
+def fit_linear(texts: list[Collection[str]], target: np.ndarray, terms: list[str], steps: int = 400) -> dict[str, float]:
     """Logistic regression of posterior labels on the presence of terms; the intercept has the key ""."""
     index = {t: i for i, t in enumerate(terms)}
     pairs = [(row, index[t]) for row, own in enumerate(texts) for t in own if t in index]
@@ -132,7 +132,7 @@ def fit(texts: Iterable[str | None], labels: np.ndarray) -> dict[str, float]:
     """
     raw = [(t or "").lower() for t in texts]
     shared: dict[str, str] = {}  # one copy of each feature in memory
-    own = [{shared.setdefault(f, f) for f in features(t)} for t in raw]
+    own = [tuple(shared.setdefault(f, f) for f in features(t)) for t in raw]  # a set takes several times as much
     if not own:
         return {"": -4.0} | dict.fromkeys(INSULTS, 3.0)
     known = ~np.isnan(labels)
@@ -140,7 +140,7 @@ def fit(texts: Iterable[str | None], labels: np.ndarray) -> dict[str, float]:
     terms = telling_terms([own[k] for k in learn], labels[learn])
     part = -(-len(terms) // VOTERS) or 1
     lexicons = [INSULTS, *(frozenset(terms[k : k + part]) for k in range(0, len(terms), part))]
-    votes = [[not f.isdisjoint(x) for x in lexicons] + [bool(p.search(t)) for p in PATTERNS] + [label == 1]
+    votes = [[not x.isdisjoint(f) for x in lexicons] + [bool(p.search(t)) for p in PATTERNS] + [label == 1]
              for f, t, label in zip(own, raw, labels, strict=True)]
     votes = np.array(votes, float).reshape(len(own), -1)
     return fit_linear(own, label_model(votes), sorted(INSULTS.union(terms)))

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from forkline.llm.toxicity import drop_toxic, features, fit_on, held_out, scores, toxicity_score, without_copies
+from forkline.llm.toxicity import drop_toxic, features, fit, fit_on, held_out, scores, toxicity_score, without_copies
 
 
 def corpus(n=1500):
@@ -60,3 +60,14 @@ def test_scoring_holds_few_texts_as_strings_at_once():
     tracemalloc.stop()
     assert (found > 0.5).nonzero()[0].tolist() == [3001]
     assert peak < texts.nbytes / 4
+
+
+def test_fit_holds_the_features_of_its_texts_in_little_memory():
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghi") for _ in range(7)) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(500)]
+    tracemalloc.start()
+    fit(texts, np.array([0.0, 1.0] * 250))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000 * len(texts)
